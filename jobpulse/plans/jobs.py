@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir, use_job_settings
 from jobpulse.operators import events as ev
-from jobpulse.operators import funnel, quality, reports
+from jobpulse.operators import funnel, messages, quality, reports
 from jobpulse.operators import warehouse as wh
 from jobpulse.plans import etl
 from jobpulse.sources import lake, tables
@@ -264,3 +264,279 @@ def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_job_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     use_job_settings(spark)
     return quality.approx_job_reach(ev.counted_events(_tracking(spark, base_dir), extra=["id"]))
+
+
+# --- messages -----------------------------------------------------------------------
+
+
+def _topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return lake.read_messages(spark, lake.table_path(base_dir, name))
+
+
+def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.decode_messages(_topic(spark, base_dir, "tracking_messages"))
+
+
+def decode_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.decode_envelopes(_topic(spark, base_dir, "hourly_messages")).drop("timestamp")
+
+
+def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every undecodable record of both topics to a quarantine table; read it back."""
+    use_job_settings(spark)
+    out = new_run_dir(spark, "rejected_messages")
+    rejected = messages.rejected_messages(
+        _topic(spark, base_dir, "tracking_messages"), _topic(spark, base_dir, "hourly_messages")
+    )
+    rejected.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.encode_messages(_tracking(spark, base_dir))
+
+
+def topic_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    both = _topic(spark, base_dir, "tracking_messages").unionByName(_topic(spark, base_dir, "hourly_messages"))
+    return messages.topic_offsets(both)
+
+
+def ingest_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.ingest_latency(_topic(spark, base_dir, "tracking_messages"))
+
+
+def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.approx_lag_quantiles(_topic(spark, base_dir, "tracking_messages"))
+
+
+def parse_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return messages.parse_log_lines(lake.read_log_lines(spark, lake.table_path(base_dir, "log_lines")))
+
+
+# --- lake layout, topics and sinks --------------------------------------------------
+
+
+def write_lake(tracking: DataFrame, path: str) -> None:
+    """Write lake rows partitioned by event date; rewriting the same days replaces them.
+
+    event_date is the date of the parsed ts with no lower bound (null when ts does
+    not parse), so incremental loads can prune the days they do not need.
+    """
+    from jobpulse.functions.timeparse import parse_event_time
+
+    cols = [f.name for f in TRACKING.fields]
+    rows = tracking.select(*cols, F.to_date(parse_event_time("ts")).alias("event_date"))
+    (
+        rows.repartition("event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+
+
+def read_lake(spark: SparkSession, path: str) -> DataFrame:
+    """The date-partitioned lake: 29 declared columns plus event_date."""
+    from pyspark.sql.types import DateType, StructField, StructType
+
+    schema = StructType(TRACKING.fields + [StructField("event_date", DateType(), True)])
+    return spark.read.schema(schema).parquet(path)
+
+
+def partition_lake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the lake partitioned by event date into a new folder and read it back."""
+    use_job_settings(spark)
+    out = new_run_dir(spark, "partition_lake")
+    write_lake(_tracking(spark, base_dir), out)
+    return read_lake(spark, out)
+
+
+def publish_messages(spark: SparkSession, base_dir: str, topic: str = "tracking-events") -> DataFrame:
+    """Encode the lake as keyed messages, publish them in one write, read back what landed."""
+    from jobpulse.sources import topics
+
+    use_job_settings(spark)
+    path = new_run_dir(spark, "topics") + f"/{topic}"
+    records = messages.encode_messages(_tracking(spark, base_dir))
+    topics.publish(records, topic, path)
+    return topics.read_topic(spark, path).select("key", "value", "topic")
+
+
+def _decoded_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return messages.decode_envelopes(_topic(spark, base_dir, "hourly_messages"))
+
+
+def sink_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert every accepted fact message into a new keyless table; read it back."""
+    from jobpulse.operators import sinks
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "sink_insert")
+    sinks.insert(_decoded_facts(spark, base_dir), out)
+    return spark.read.parquet(out)
+
+
+def sink_upsert(spark: SparkSession, base_dir: str, keys: tuple[str, ...] = ("job_id",)) -> DataFrame:
+    """Upsert fact messages by record key into a new table; the last message per key wins."""
+    from jobpulse.operators import sinks
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "sink_upsert")
+    sinks.upsert(spark, _decoded_facts(spark, base_dir), out, list(keys))
+    return spark.read.parquet(out)
+
+
+def sink_keyed_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert fact messages with job_id as primary key into a new table; conflicts are kept aside."""
+    from jobpulse.operators import sinks
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "sink_keyed_insert")
+    conflicts = sinks.keyed_insert(spark, _decoded_facts(spark, base_dir), out + "/table", ["job_id"])
+    conflicts.write.mode("overwrite").parquet(out + "/conflicts")
+    return spark.read.parquet(out + "/table")
+
+
+def sink_offset_insert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert fact messages keyed by topic coordinates into a new table; replays add nothing."""
+    from jobpulse.operators import sinks
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "sink_offset_insert")
+    sinks.offset_insert(spark, _decoded_facts(spark, base_dir), out)
+    return spark.read.parquet(out)
+
+
+def relay_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the hourly fact (with load stamps) to the job-hourly topic as envelopes."""
+    from jobpulse.sources import topics
+    from jobpulse.streaming.relay import FACT_TOPIC
+
+    use_job_settings(spark)
+    path = new_run_dir(spark, "topics") + f"/{FACT_TOPIC}"
+    fact = etl.build_job_hourly(_tracking(spark, base_dir), _jobs(spark, base_dir), with_latest=True)
+    topics.publish(messages.encode_envelopes(fact), FACT_TOPIC, path)
+    return topics.read_topic(spark, path).select("key", "value", "topic")
+
+
+# --- streams ------------------------------------------------------------------------
+
+
+def _file_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
+    """A table file as a streaming source (new files matching the name are picked up)."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", "1")
+        .parquet(base_dir)
+    )
+
+
+def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw-event topic into a new landing lake; return the rows it added."""
+    from jobpulse.schemas import MESSAGES
+    from jobpulse.streaming import ingest
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "stream_ingest")
+    q = ingest.start_ingest(
+        spark,
+        _file_stream(spark, base_dir, "tracking_messages", MESSAGES),
+        _tracking(spark, base_dir),
+        out + "/lake",
+        out + "/quarantine",
+        out + "/checkpoint",
+    )
+    q.awaitTermination()
+    return ingest.read_landed(spark, out + "/lake")
+
+
+def stream_job_hourly(spark: SparkSession, base_dir: str, lateness_seconds: int = 7200) -> DataFrame:
+    """Stream the lake through the hourly rollup into a new fact table; return the final table."""
+    from jobpulse.streaming import hourly
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "stream_job_hourly")
+    q = hourly.start_hourly(
+        spark,
+        _file_stream(spark, base_dir, "tracking", TRACKING),
+        _jobs(spark, base_dir),
+        out + "/fact",
+        out + "/checkpoint",
+        lateness_seconds,
+    )
+    q.awaitTermination()
+    return hourly.read_hourly(spark, out + "/fact")
+
+
+def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the job-hourly topic into a new warehouse table by coordinates; return it."""
+    from jobpulse.schemas import MESSAGES
+    from jobpulse.streaming import relay
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "stream_relay")
+    q = relay.start_relay(
+        spark,
+        _file_stream(spark, base_dir, "hourly_messages", MESSAGES),
+        out + "/table",
+        out + "/quarantine",
+        out + "/checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out + "/table").select(*relay.RELAY_COLUMNS)
+
+
+def stream_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream log-line files into the plain-text topic stand-in; return what it holds."""
+    from jobpulse.schemas import LOG_LINES
+    from jobpulse.streaming import relay
+
+    use_job_settings(spark)
+    out = new_run_dir(spark, "stream_log_lines")
+    q = relay.start_log_publisher(
+        spark, _file_stream(spark, base_dir, "log_lines", LOG_LINES), out + "/topic", out + "/checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out + "/topic").select("path", "line_no", "topic", "value")
+
+
+# --- the event generator ------------------------------------------------------------
+
+
+def _pools(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jobpulse.operators import synthetic
+
+    pubs = lake.read_publishers(spark, lake.table_path(base_dir, "master_publisher"))
+    return synthetic.id_pools(_jobs(spark, base_dir), pubs)
+
+
+def id_pools(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_job_settings(spark)
+    return _pools(spark, base_dir)
+
+
+def synthetic_events(spark: SparkSession, base_dir: str, n: int = 100000, seed: int = 42) -> DataFrame:
+    from jobpulse.operators import synthetic
+
+    use_job_settings(spark)
+    return synthetic.synthetic_events(spark, _pools(spark, base_dir).checkpoint(), n=n, seed=seed)
+
+
+def produce_events(spark: SparkSession, base_dir: str, n: int = 100000, seed: int = 42) -> DataFrame:
+    """Encode synthetic events as raw-event records, publish them in one write, read back."""
+    from jobpulse.sources import topics
+    from jobpulse.streaming.relay import EVENT_TOPIC
+
+    use_job_settings(spark)
+    path = new_run_dir(spark, "topics") + f"/{EVENT_TOPIC}"
+    events = synthetic_events(spark, base_dir, n, seed)
+    topics.publish(messages.encode_events(events), EVENT_TOPIC, path)
+    return topics.read_topic(spark, path).select("key", "value", "topic")
