@@ -154,30 +154,3 @@ def job_hourly(
     """Counted events -> hourly funnel -> company -> fact rows."""
     funnel = hourly_funnel(events, with_latest=with_latest)
     return to_fact(enrich_company(funnel, jobs), source, with_latest)
-
-
-# Reference SQL for the hourly fact over views `tracking` and `job` (DuckDB dialect).
-JOB_HOURLY_SQL = r"""
-WITH parsed AS (
-  SELECT *, TRY_CAST(replace(regexp_extract(ts, '^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?)\s*$', 1), 'T', ' ') AS TIMESTAMP) AS event_time
-  FROM tracking
-), counted AS (
-  SELECT * FROM parsed
-  WHERE job_id IS NOT NULL AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
-    AND event_time IS NOT NULL AND event_time >= TIMESTAMP '1998-01-01 23:59:59'
-), agg AS (
-  SELECT job_id, CAST(event_time AS DATE) AS dates, CAST(hour(event_time) AS INTEGER) AS hours,
-         coalesce(publisher_id, 0) AS publisher_id, coalesce(campaign_id, 0) AS campaign_id,
-         coalesce(group_id, 0) AS group_id,
-         CAST(nullif(count(*) FILTER (WHERE custom_track = 'unqualified'), 0) AS BIGINT) AS disqualified_application,
-         CAST(nullif(count(*) FILTER (WHERE custom_track = 'qualified'), 0) AS BIGINT) AS qualified_application,
-         CAST(nullif(count(*) FILTER (WHERE custom_track = 'conversion'), 0) AS BIGINT) AS conversion,
-         CAST(nullif(count(*) FILTER (WHERE custom_track = 'click'), 0) AS BIGINT) AS clicks,
-         CAST(sum(coalesce(bid, 0)) FILTER (WHERE custom_track = 'click') AS DOUBLE) AS spend_hour
-  FROM counted GROUP BY 1, 2, 3, 4, 5, 6
-)
-SELECT a.job_id, a.dates, a.hours, a.publisher_id, j.company_id, a.campaign_id, a.group_id,
-       a.disqualified_application, a.qualified_application, a.conversion, a.clicks,
-       a.spend_hour / a.clicks AS bid_set, a.spend_hour, 'Cassandra' AS sources
-FROM agg a LEFT JOIN job j ON a.job_id = j.id
-"""

@@ -24,9 +24,16 @@ def high_water_mark(warehouse: DataFrame) -> DataFrame:
     )
 
 
-def mark_value(warehouse: DataFrame) -> str:
-    """The mark as text; one single-row action, so only a scalar reaches the driver."""
-    return high_water_mark(warehouse).first()["mark"]
+def mark_value(warehouse: DataFrame, exact: bool = True) -> str:
+    """The mark as text; one single-row action, so only a scalar reaches the driver.
+
+    ``exact`` keeps fractional seconds (the gate compares the latest stamp as it
+    is); otherwise the whole-second high-water mark text is returned.
+    """
+    if not exact:
+        return high_water_mark(warehouse).first()["mark"]
+    latest = warehouse.agg(F.date_format(F.max("latest_update_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return latest or DEFAULT_MARK
 
 
 def compact_warehouse(warehouse: DataFrame) -> DataFrame:

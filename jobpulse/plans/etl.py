@@ -199,3 +199,14 @@ __all__ = [
     "single_writer",
     "write_job_hourly",
 ]
+
+
+def compact_table(spark: SparkSession, warehouse_path: str) -> None:
+    """Replace a date-partitioned warehouse table with one compacted row per grain.
+
+    The compacted rows are materialised in the shared checkpoint folder first, so
+    the overwrite never reads the files it replaces.
+    """
+    with single_writer(spark, warehouse_path):
+        compacted = wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)).checkpoint()
+        compacted.repartition("dates").write.mode("overwrite").partitionBy("dates").parquet(warehouse_path)

@@ -137,7 +137,7 @@ def latest_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def events_since(spark: SparkSession, base_dir: str, mark: str | None = None) -> DataFrame:
     """Lake rows at or after the mark; the mark is read once and used as a literal."""
     use_job_settings(spark)
-    mark = mark or wh.mark_value(_warehouse(spark, base_dir))
+    mark = mark or wh.mark_value(_warehouse(spark, base_dir), exact=False)
     return ev.events_since(_tracking(spark, base_dir), mark)
 
 
@@ -239,6 +239,13 @@ def unknown_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unknown_publishers(counted, pubs)
 
 
+def distinct_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each publisher id of the master list once (a null id, if any, once as well)."""
+    use_job_settings(spark)
+    pubs = lake.read_publishers(spark, lake.table_path(base_dir, "master_publisher"))
+    return pubs.select(F.col("id").alias("publisher_id")).distinct()
+
+
 def duplicate_job_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     use_job_settings(spark)
     return quality.duplicate_job_ids(_jobs(spark, base_dir))
