@@ -32,8 +32,9 @@ def parse_event_time(ts: Column | str) -> Column:
     so the value reads back as the same wall-clock time.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
+    # No match extracts '', which try_cast turns into null like any other bad text.
     core = F.regexp_extract(ts, EVENT_TIME_PATTERN, 1)
-    return F.when(core != "", F.translate(core, "T", " ").try_cast("timestamp"))
+    return F.translate(core, "T", " ").try_cast("timestamp")
 
 
 def arrival_time(create_time: Column | str) -> Column:

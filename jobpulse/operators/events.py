@@ -33,16 +33,6 @@ CLEAN_COLUMNS = [
 ]
 
 
-def counted_filter(event_time: Column) -> Column:
-    """Predicate of a counted event, given the parsed event time."""
-    return (
-        F.col("job_id").isNotNull()
-        & F.col("custom_track").isin(*COUNTED_ACTIONS)
-        & event_time.isNotNull()
-        & (event_time >= mark_literal(DEFAULT_MARK))
-    )
-
-
 def counted_rows(tracking: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Counted lake rows with their stored values, plus event_time, dates and hours.
 
@@ -56,7 +46,8 @@ def counted_rows(tracking: DataFrame, columns: list[str] | None = None) -> DataF
         tracking.select(*needed)
         .where(F.col("job_id").isNotNull() & F.col("custom_track").isin(*COUNTED_ACTIONS))
         .withColumn("event_time", parse_event_time("ts"))
-        .where(F.col("event_time").isNotNull() & (F.col("event_time") >= mark_literal(DEFAULT_MARK)))
+        # A null time fails the comparison too, so one predicate drops both.
+        .where(F.col("event_time") >= mark_literal(DEFAULT_MARK))
         .withColumn("dates", F.to_date("event_time"))
         .withColumn("hours", F.hour("event_time").cast("int"))
     )
@@ -82,9 +73,11 @@ def counted_events(tracking: DataFrame, extra: list[str] | None = None) -> DataF
     )
 
 
-def drop_reason(ts: Column, job_id: Column, action: Column) -> Column:
-    """First reason the rollup drops a row, or 'ok' for a counted event."""
-    event_time = parse_event_time(ts)
+def drop_reason(ts: Column, event_time: Column, job_id: Column, action: Column) -> Column:
+    """First reason the rollup drops a row, or 'ok' for a counted event.
+
+    ``event_time`` is the parsed ts, staged once as its own column by the caller.
+    """
     near = F.lower(F.regexp_replace(action, r"^\s+|\s+$", "")).isin(*COUNTED_ACTIONS)
     return (
         F.when(ts.isNull(), "null_ts")
@@ -100,8 +93,9 @@ def drop_reason(ts: Column, job_id: Column, action: Column) -> Column:
 
 def tracking_quality(tracking: DataFrame) -> DataFrame:
     """How many lake rows the rollup keeps, and why it drops the others."""
-    reasons = tracking.select(
-        drop_reason(F.col("ts"), F.col("job_id"), F.col("custom_track")).alias("reason")
+    staged = tracking.select("ts", "job_id", "custom_track", parse_event_time("ts").alias("event_time"))
+    reasons = staged.select(
+        drop_reason(F.col("ts"), F.col("event_time"), F.col("job_id"), F.col("custom_track")).alias("reason")
     )
     counts = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(_whole())
@@ -117,16 +111,19 @@ def _whole():
 
 def quarantine_events(tracking: DataFrame) -> DataFrame:
     """Every lake row the rollup drops, with its reason and the raw fields."""
-    return (
-        tracking.select(
-            "create_time",
-            drop_reason(F.col("ts"), F.col("job_id"), F.col("custom_track")).alias("reason"),
-            "ts",
-            "custom_track",
-            "job_id",
-        )
-        .where(F.col("reason") != "ok")
+    staged = tracking.select(
+        "create_time", "ts", "custom_track", "job_id", parse_event_time("ts").alias("event_time")
+    )
+    # Filter on the plain "not counted" predicate before naming the reason, so the
+    # optimizer pushes a small condition to the scan instead of the whole reason chain.
+    counted = (
+        F.col("job_id").isNotNull()
+        & F.col("custom_track").isin(*COUNTED_ACTIONS)
+        & (F.col("event_time") >= mark_literal(DEFAULT_MARK))
     )
+    dropped = staged.where(~F.coalesce(counted, F.lit(False)))
+    reason = drop_reason(F.col("ts"), F.col("event_time"), F.col("job_id"), F.col("custom_track"))
+    return dropped.select("create_time", reason.alias("reason"), "ts", "custom_track", "job_id")
 
 
 def events_since(tracking: DataFrame, mark: str) -> DataFrame:
