@@ -49,39 +49,73 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def _optional(v: Column, path: str, check: Column) -> Column:
+def with_variant(df: DataFrame, text: Column, paths: list[str], name: str = "_v") -> DataFrame:
+    """Parse JSON text once into a VARIANT column, plus one JSON-type column per member.
+
+    The parse and the per-member type names run in their own projection; Spark
+    keeps it apart from the checks that read them (they are referenced several
+    times and are not cheap), so each record is parsed once and the checks stay
+    small enough for generated code.
+    """
+    parsed = df.withColumn(name, J.parse(text))
+    kinds = [J.kind(F.col(name), p).alias(_kind_col(p)) for p in ["$", *paths]]
+    return parsed.select("*", *kinds)
+
+
+def _kind_col(path: str) -> str:
+    return "_k" + path.replace("$", "").replace(".", "_")
+
+
+def _k(path: str) -> Column:
+    return F.col(_kind_col(path))
+
+
+def _present(path: str) -> Column:
+    return _k(path).isNotNull() & (_k(path) != "VOID")
+
+
+def _object(path: str) -> Column:
+    return F.coalesce(_k(path).startswith("OBJECT"), F.lit(False))
+
+
+def _optional(path: str, check: Column) -> Column:
     """A member that may be absent or JSON null, but must have its type when present."""
-    return ~J.present(v, path) | check
+    return ~_present(path) | check
 
 
-def with_variant(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
-    """Parse JSON text once into a VARIANT column that every later check reads.
+def _int(path: str) -> Column:
+    return _k(path) == "BIGINT"
+
+
+def _str(path: str) -> Column:
+    return _k(path) == "STRING"
+
+
+def _num(path: str) -> Column:
+    return (_k(path) == "BIGINT") | (_k(path) == "DOUBLE") | _k(path).startswith("DECIMAL")
 
-    The parse runs in its own projection; Spark keeps it separate from the checks
-    (it is referenced many times and is not cheap), so each record is parsed once.
-    """
-    return df.withColumn(name, J.parse(text))
+
+EVENT_PATHS = [f"$.{f.name}" for f in EVENT_FIELDS.fields]
 
 
 def event_verdict(value_text: Column, v: Column) -> Column:
     """Reason a raw-event JSON value is rejected, null when it is accepted.
 
-    ``v`` is the value already parsed by ``with_variant``.
+    Reads the columns added by ``with_variant(df, text, EVENT_PATHS)``.
     """
     typed = _all(
-        [J.is_string(v, "$.create_time") & (F.length(J.get(v, "$.create_time", "string")) > 0)]
-        + [_optional(v, "$.bid", J.is_integer(v, "$.bid", int_range=True))]
-        + [_optional(v, f"$.{f}", J.is_integer(v, f"$.{f}")) for f in EVENT_INTEGERS]
-        + [_optional(v, f"$.{f}", J.is_string(v, f"$.{f}")) for f in EVENT_STRINGS]
+        [_str("$.create_time") & (F.length(J.get(v, "$.create_time", "string")) > 0)]
+        + [_optional("$.bid", _int("$.bid") & J.get(v, "$.bid", "int").isNotNull())]
+        + [_optional(f"$.{f}", _int(f"$.{f}")) for f in EVENT_INTEGERS]
+        + [_optional(f"$.{f}", _str(f"$.{f}")) for f in EVENT_STRINGS]
     )
-    reason = (
+    return (
         F.when(value_text.isNull(), "null_value")
         .when(v.isNull(), "not_json")
-        .when(~J.is_object(v), "not_object")
-        .when(~J.present(v, "$.create_time"), "missing_field")
+        .when(~_object("$"), "not_object")
+        .when(~_present("$.create_time"), "missing_field")
         .when(~typed, "wrong_type")
     )
-    return reason
 
 
 def _event_fields(v: Column, ok: Column) -> list[Column]:
@@ -93,7 +127,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
     ``keep`` carries further record columns (such as ``timestamp``) along.
     """
-    parsed = with_variant(messages, _text(F.col("value")))
+    parsed = with_variant(messages, _text(F.col("value")), EVENT_PATHS)
     reason = event_verdict(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", *keep, _text(F.col("key")).alias("key_text"),
@@ -106,32 +140,37 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
+ENVELOPE_PATHS = ["$.schema", "$.payload"] + [f"$.payload.{f.name}" for f in ENVELOPE_PAYLOAD.fields]
+
+
 def envelope_verdict(value_text: Column, v: Column) -> Column:
-    """Reason a fact envelope is rejected, null when it is accepted (``v``: parsed value)."""
+    """Reason a fact envelope is rejected, null when it is accepted.
+
+    Reads the columns added by ``with_variant(df, text, ENVELOPE_PATHS)``.
+    """
 
     def p(f: str) -> str:
         return f"$.payload.{f}"
 
-    dates_ok = J.is_string(v, p("dates")) & J.text_date(J.get(v, p("dates"), "string")).isNotNull()
-    stamp_ok = J.is_string(v, p("latest_update_time")) & J.text_datetime(
+    dates_ok = _str(p("dates")) & J.text_date(J.get(v, p("dates"), "string")).isNotNull()
+    stamp_ok = _str(p("latest_update_time")) & J.text_datetime(
         J.get(v, p("latest_update_time"), "string")
     ).isNotNull()
     typed = _all(
-        [_optional(v, p(f), J.is_integer(v, p(f))) for f in ENVELOPE_INTEGERS]
-        + [_optional(v, p("hours"), J.is_integer(v, p("hours"), int_range=True))]
-        + [_optional(v, p(f), J.is_number(v, p(f))) for f in ENVELOPE_NUMBERS]
-        + [_optional(v, p(f), J.is_string(v, p(f))) for f in ENVELOPE_STRINGS]
-        + [_optional(v, p("dates"), dates_ok), _optional(v, p("latest_update_time"), stamp_ok)]
+        [_optional(p(f), _int(p(f))) for f in ENVELOPE_INTEGERS]
+        + [_optional(p("hours"), _int(p("hours")) & J.get(v, p("hours"), "int").isNotNull())]
+        + [_optional(p(f), _num(p(f))) for f in ENVELOPE_NUMBERS]
+        + [_optional(p(f), _str(p(f))) for f in ENVELOPE_STRINGS]
+        + [_optional(p("dates"), dates_ok), _optional(p("latest_update_time"), stamp_ok)]
     )
-    required = _all([J.present(v, p(f)) for f in ENVELOPE_REQUIRED])
-    reason = (
+    required = _all([_present(p(f)) for f in ENVELOPE_REQUIRED])
+    return (
         F.when(value_text.isNull(), "null_value")
         .when(v.isNull(), "not_json")
-        .when(~(J.is_object(v) & J.is_object(v, "$.schema") & J.is_object(v, "$.payload")), "not_object")
+        .when(~(_object("$") & _object("$.schema") & _object("$.payload")), "not_object")
         .when(~required, "missing_field")
         .when(~typed, "wrong_type")
     )
-    return reason
 
 
 def _payload_fields(v: Column, ok: Column) -> list[Column]:
@@ -150,7 +189,7 @@ def _payload_fields(v: Column, ok: Column) -> list[Column]:
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """One typed fact row per job-hourly record; rejected records keep null fields."""
-    parsed = with_variant(messages, _text(F.col("value")))
+    parsed = with_variant(messages, _text(F.col("value")), ENVELOPE_PATHS)
     reason = envelope_verdict(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", "timestamp", _text(F.col("key")).alias("key_text"),
@@ -166,12 +205,13 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 def rejected_messages(event_records: DataFrame | None, envelope_records: DataFrame | None) -> DataFrame:
     """Every record that its topic's decoder rejects, unchanged, with the reason."""
     parts = []
-    for df, verdict in ((event_records, event_verdict), (envelope_records, envelope_verdict)):
+    kinds = ((event_records, event_verdict, EVENT_PATHS), (envelope_records, envelope_verdict, ENVELOPE_PATHS))
+    for df, verdict, paths in kinds:
         if df is None:
             continue
         reason = verdict(_text(F.col("value")), F.col("_v"))
         parts.append(
-            with_variant(df, _text(F.col("value")))
+            with_variant(df, _text(F.col("value")), paths)
             .select("topic", "partition", "offset", "key", "value", reason.alias("reason")).where(
                 F.col("reason").isNotNull()
             )
@@ -308,7 +348,7 @@ def approx_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFram
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Tracker log lines as typed events: 'ok', 'blank' or 'rejected' per line."""
     stripped = F.regexp_replace(F.regexp_replace(F.col("value"), r"^[\s\x{FEFF}]+", ""), r"\s+$", "")
-    staged = with_variant(lines.select("path", "line_no", stripped.alias("_line")), F.col("_line"))
+    staged = with_variant(lines.select("path", "line_no", stripped.alias("_line")), F.col("_line"), EVENT_PATHS)
     reason = event_verdict(F.col("_line"), F.col("_v"))
     staged = staged.select("path", "line_no", "_line", "_v", reason.alias("_reason"))
     status = F.when(F.col("_line") == "", "blank").when(F.col("_reason").isNull(), "ok").otherwise("rejected")
