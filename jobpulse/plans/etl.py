@@ -20,6 +20,7 @@ from jobpulse.functions.timeparse import DEFAULT_MARK, mark_literal, mark_text
 from jobpulse.operators import events as ev
 from jobpulse.operators import funnel
 from jobpulse.operators import warehouse as wh
+from jobpulse.schemas import GRAIN
 from jobpulse.sources import tables
 
 
@@ -93,29 +94,41 @@ def incremental_load(
     lookback_hours: float = 0,
     force: bool = False,
     event_time_upto: str | None = None,
-    counted: DataFrame | None = None,
 ) -> bool:
     """Gated load: recompute the days from the mark's day onward and replace them.
 
     Returns whether anything was written. Rows dated before ``D = date(mark - lookback)``
     (and rows with a null date) are left untouched; partitions from ``D`` on are
     rewritten from all counted events of those days, each row stamped with its latest
-    event time. ``event_time_upto`` bounds the events used (for catch-up rounds);
-    ``counted`` lets repeated rounds share one projection of the counted events.
+    event time. ``force`` skips the gate; ``event_time_upto`` bounds the events used.
     """
-    counted = counted if counted is not None else ev.counted_events(tracking)
     with single_writer(spark, warehouse_path):
-        warehouse = tables.read_fact_table(spark, warehouse_path)
-        mark = wh.mark_value(warehouse)
-        if not (force or has_new_data(counted, mark)):
-            return False
-        first_day = F.to_date(mark_literal(mark) - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600)))
-        events = counted.where(F.col("dates") >= first_day)
-        if event_time_upto is not None:
-            events = events.where(F.col("event_time") <= mark_literal(event_time_upto))
-        fact = funnel.job_hourly(events, jobs, with_latest=True)
-        tables.replace_partitions(fact, warehouse_path, "dates")
-        return True
+        return _load(spark, ev.counted_events(tracking), jobs, warehouse_path, lookback_hours, force,
+                     event_time_upto)
+
+
+def _load(
+    spark: SparkSession,
+    counted: DataFrame,
+    jobs: DataFrame,
+    warehouse_path: str,
+    lookback_hours: float,
+    force: bool,
+    event_time_upto: str | None,
+    mark: str | None = None,
+) -> bool:
+    """One gated load; the caller holds the table's writer lock."""
+    if mark is None:
+        mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
+    if not (force or has_new_data(counted, mark)):
+        return False
+    first_day = F.to_date(mark_literal(mark) - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600)))
+    events = counted.where(F.col("dates") >= first_day)
+    if event_time_upto is not None:
+        events = events.where(F.col("event_time") <= mark_literal(event_time_upto))
+    fact = funnel.job_hourly(events, jobs, with_latest=True)
+    tables.replace_partitions(fact, warehouse_path, "dates", spread=list(GRAIN))
+    return True
 
 
 def incremental_append(
@@ -153,7 +166,7 @@ def backfill_range(
         in_range = F.col("dates").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
         events = ev.counted_events(tracking).where(in_range)
         fact = funnel.job_hourly(events, jobs, with_latest=True)
-        tables.replace_partitions(fact, warehouse_path, "dates")
+        tables.replace_partitions(fact, warehouse_path, "dates", spread=list(GRAIN))
 
 
 def catch_up_loads(
@@ -173,17 +186,18 @@ def catch_up_loads(
     # the lake if an executor holding blocks is lost).
     counted = ev.counted_events(tracking).persist()
     rounds = 0
-    while rounds < max_rounds:
-        warehouse = tables.read_fact_table(spark, warehouse_path)
-        mark = wh.mark_value(warehouse)
-        _, first_after = _latest_after(counted, mark)
-        if first_after is None:
-            break
-        # Wall-clock text arithmetic: no time zone is involved on either side.
-        start = dt.datetime.strptime(first_after, "%Y-%m-%d %H:%M:%S.%f")
-        upto = (start + dt.timedelta(seconds=window_seconds)).strftime("%Y-%m-%d %H:%M:%S.%f")
-        incremental_load(spark, tracking, jobs, warehouse_path, 0, event_time_upto=upto, counted=counted)
-        rounds += 1
+    with single_writer(spark, warehouse_path):
+        while rounds < max_rounds:
+            mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
+            _, first_after = _latest_after(counted, mark)
+            if first_after is None:
+                break
+            # Wall-clock text arithmetic: no time zone is involved on either side.
+            start = dt.datetime.strptime(first_after, "%Y-%m-%d %H:%M:%S.%f")
+            upto = (start + dt.timedelta(seconds=window_seconds)).strftime("%Y-%m-%d %H:%M:%S.%f")
+            # The round already knows there is newer data and what the mark is.
+            _load(spark, counted, jobs, warehouse_path, 0, True, upto, mark)
+            rounds += 1
     counted.unpersist()
     return rounds
 
@@ -209,4 +223,6 @@ def compact_table(spark: SparkSession, warehouse_path: str) -> None:
     """
     with single_writer(spark, warehouse_path):
         compacted = wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)).checkpoint()
-        compacted.repartition("dates").write.mode("overwrite").partitionBy("dates").parquet(warehouse_path)
+        tables.spread_by_partition(compacted, "dates", list(GRAIN)).write.mode("overwrite").partitionBy(
+            "dates"
+        ).parquet(warehouse_path)

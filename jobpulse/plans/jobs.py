@@ -340,13 +340,7 @@ def write_lake(tracking: DataFrame, path: str) -> None:
 
     cols = [f.name for f in TRACKING.fields]
     rows = tracking.select(*cols, F.to_date(parse_event_time("ts")).alias("event_date"))
-    (
-        rows.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    tables.replace_partitions(rows, path, "event_date", spread=["create_time"])
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

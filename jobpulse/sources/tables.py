@@ -8,28 +8,37 @@ they do not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpulse import schemas
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "dates", mode: str = "append") -> None:
-    """Write rows partitioned by one column.
+def spread_by_partition(df: DataFrame, partition_by: str, spread: list[str] | None = None) -> DataFrame:
+    """Cluster rows by a partition value, spreading each value over many tasks.
 
-    Rows are clustered by the partition column first so each task writes few
-    files per partition instead of one file per partition per task.
+    Rows are shuffled on (value, hash bucket of ``spread`` columns): every task then
+    writes few files, and a single date holding a large share of all rows is
+    written by many tasks rather than one. The bucket is a hash of the row's own
+    columns, so a retried task rebuilds exactly the same split; adaptive execution
+    merges the buckets of small values.
     """
-    (
-        df.repartition(partition_by)
-        .write.mode(mode)
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    spread = spread or [c for c in df.columns if c != partition_by]
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*spread), F.lit(buckets))
+    return df.repartition(partition_by, bucket)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: str = "dates", mode: str = "append", spread: list[str] | None = None
+) -> None:
+    """Write rows partitioned by one column (appending by default)."""
+    spread_by_partition(df, partition_by, spread).write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = "dates") -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: str = "dates", spread: list[str] | None = None) -> None:
     """Overwrite only the partitions present in ``df``; the others stay as they are."""
     (
-        df.repartition(partition_by)
+        spread_by_partition(df, partition_by, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

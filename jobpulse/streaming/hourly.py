@@ -23,6 +23,7 @@ from jobpulse.functions.timeparse import arrival_time
 from jobpulse.operators import events as ev
 from jobpulse.operators import funnel
 from jobpulse.schemas import FACT_COLUMNS, GRAIN
+from jobpulse.sources import tables
 
 MEASURES = ["disqualified_application", "qualified_application", "conversion", "clicks", "spend_hour"]
 BATCH_LOG = StructType([StructField("batch_id", LongType(), False)])
@@ -68,9 +69,7 @@ def merge_partial(spark: SparkSession, partial: DataFrame, jobs: DataFrame, tabl
         ]
     )
     # Materialise before overwriting partitions this plan reads from.
-    fact.checkpoint().repartition("dates").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("dates").parquet(table_path)
+    tables.replace_partitions(fact.checkpoint(), table_path, "dates", spread=GRAIN)
 
 
 def _partial(events: DataFrame) -> DataFrame:
