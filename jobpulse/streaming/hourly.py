@@ -1,15 +1,17 @@
 """Keep the hourly fact current while events stream into the lake.
 
-Each micro-batch folds its counted events into partial hourly sums and merges them
-into the grain-keyed fact table: measures add up, ``bid_set`` is recomputed from
-summed spend and clicks, and the merged days replace their date partitions. The
-table itself holds the running state, so the stream keeps no unbounded state of
-its own, and the result does not depend on how events are split into batches.
+Each micro-batch folds its counted events into partial hourly sums; the days it
+touches are recomputed from all partial sums of those days and replace their
+date partitions of the grain-keyed fact table (measures add up, ``bid_set`` is
+summed spend over summed clicks). The tables hold the running state, so the
+stream keeps no unbounded state of its own, and the result does not depend on how
+events are split into batches.
 
 An hour closes a fixed lateness after it ends: an event whose arrival time (the
 time stamped in its create_time) is later than that is dropped as late. The rule
 looks at each event alone, so the final table is the same for any batch sizes.
-Applied batch ids are logged next to the table and a replayed batch is skipped.
+Each batch's partial sums are kept, tagged with the batch id, in a deltas table
+next to the fact, so a replayed batch never counts twice.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from jobpulse.functions.timeparse import arrival_time
 from jobpulse.operators import events as ev
@@ -26,7 +27,6 @@ from jobpulse.schemas import FACT_COLUMNS, GRAIN
 from jobpulse.sources import tables
 
 MEASURES = ["disqualified_application", "qualified_application", "conversion", "clicks", "spend_hour"]
-BATCH_LOG = StructType([StructField("batch_id", LongType(), False)])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,22 +43,9 @@ def on_time_events(tracking: DataFrame, lateness_seconds: int) -> DataFrame:
     return counted.where(arrival_time("create_time") <= deadline)
 
 
-def merge_partial(spark: SparkSession, partial: DataFrame, jobs: DataFrame, table_path: str) -> None:
-    """Add partial hourly measures into the fact table, replacing only the touched days."""
-    new = partial.select(*GRAIN, *MEASURES)
-    if _exists(spark, table_path):
-        days = new.select("dates").distinct()
-        current = (
-            spark.read.parquet(table_path)
-            .join(days, "dates", "left_semi")
-            .select(*GRAIN, *MEASURES)
-        )
-        both = current.unionByName(new)
-    else:
-        both = new
-    summed = both.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES])
+def _fact_rows(summed: DataFrame, jobs: DataFrame) -> DataFrame:
     enriched = funnel.enrich_company(summed, jobs)
-    fact = enriched.select(
+    return enriched.select(
         *[
             (F.col("spend_hour") / F.col("clicks")).alias("bid_set")
             if c == "bid_set"
@@ -68,8 +55,6 @@ def merge_partial(spark: SparkSession, partial: DataFrame, jobs: DataFrame, tabl
             for c in FACT_COLUMNS
         ]
     )
-    # Materialise before overwriting partitions this plan reads from.
-    tables.replace_partitions(fact.checkpoint(), table_path, "dates", spread=GRAIN)
 
 
 def _partial(events: DataFrame) -> DataFrame:
@@ -92,14 +77,30 @@ def apply_batch(
     table_path: str,
     lateness_seconds: int,
 ) -> None:
-    log_path = table_path.rstrip("/") + "_batches"
-    if _exists(spark, log_path):
-        done = spark.read.schema(BATCH_LOG).parquet(log_path).where(F.col("batch_id") == batch_id)
-        if done.limit(1).count():
-            return
-    partial = _partial(on_time_events(batch, lateness_seconds))
-    merge_partial(spark, partial, jobs, table_path)
-    spark.createDataFrame([(batch_id,)], BATCH_LOG).write.mode("append").parquet(log_path)
+    """Fold one micro-batch into the fact table; replaying a batch changes nothing.
+
+    The batch's partial sums are appended, tagged with the batch id, to a deltas
+    table next to the fact (skipped when that id is already there), and the days the
+    batch touches are then recomputed from all their deltas. A failure at any step
+    is repaired by the replay: the append is skipped or redone whole, and the
+    recompute is a pure function of the deltas.
+    """
+    deltas_path = table_path.rstrip("/") + "_deltas"
+    partial = _partial(on_time_events(batch, lateness_seconds)).persist()
+    days = [r[0] for r in partial.select("dates").distinct().collect()]  # the days of one batch
+    if not days:
+        partial.unpersist()
+        return
+    done = _exists(spark, deltas_path) and (
+        spark.read.parquet(deltas_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    )
+    if not done:
+        tables.write_partitioned(partial.withColumn("batch_id", F.lit(batch_id).cast("bigint")), deltas_path,
+                                 "dates", spread=GRAIN)
+    partial.unpersist()
+    touched = spark.read.parquet(deltas_path).where(F.col("dates").isin(days))
+    summed = touched.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES])
+    tables.replace_partitions(_fact_rows(summed, jobs), table_path, "dates", spread=GRAIN)
 
 
 def start_hourly(

@@ -76,3 +76,13 @@ def test_stream_relay_inserts_each_coordinate_once(spark, sf001):
     accepted = messages.decode_envelopes(recs).where("accepted").dropDuplicates(["topic", "partition", "offset"])
     assert got.count() == accepted.count()
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
+
+
+def test_replayed_hourly_batch_counts_once(spark, sf001):
+    run = new_run_dir(spark, "t")
+    tracking = lake.read_tracking(spark, f"{sf001}/tracking.parquet")
+    jobs_df = lake.read_jobs(spark, f"{sf001}/job.parquet")
+    hourly.apply_batch(spark, tracking, 0, jobs_df, run + "/fact", 7200)
+    once = rows_of(hourly.read_hourly(spark, run + "/fact").collect())
+    hourly.apply_batch(spark, tracking, 0, jobs_df, run + "/fact", 7200)
+    assert rows_of(hourly.read_hourly(spark, run + "/fact").collect()) == once
