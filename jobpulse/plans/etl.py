@@ -103,8 +103,22 @@ def incremental_load(
     event time. ``force`` skips the gate; ``event_time_upto`` bounds the events used.
     """
     with single_writer(spark, warehouse_path):
-        return _load(spark, ev.counted_events(tracking), jobs, warehouse_path, lookback_hours, force,
-                     event_time_upto)
+        mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
+        return _load(spark, ev.counted_events(prune_lake(tracking, mark, lookback_hours)), jobs, warehouse_path,
+                     lookback_hours, force, event_time_upto, mark)
+
+
+def prune_lake(tracking: DataFrame, mark: str, lookback_hours: float = 0) -> DataFrame:
+    """Keep only the lake days a load can touch, when the lake is partitioned by event_date.
+
+    Every event after the mark, and every event of the recomputed days, has an
+    event date on or after ``date(mark - lookback)``, so the partition predicate
+    loses nothing and lets the scan skip all older days.
+    """
+    if "event_date" not in tracking.columns:
+        return tracking
+    first_day = F.to_date(mark_literal(mark) - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600)))
+    return tracking.where(F.col("event_date") >= first_day)
 
 
 def _load(

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from jobpulse import schemas
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, through the cluster's file system (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def spread_by_partition(df: DataFrame, partition_by: str, spread: list[str] | None = None) -> DataFrame:
     """Cluster rows by a partition value, spreading each value over many tasks.
 

@@ -29,12 +29,6 @@ from jobpulse.sources import tables
 MEASURES = ["disqualified_application", "qualified_application", "conversion", "clicks", "spend_hour"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def on_time_events(tracking: DataFrame, lateness_seconds: int) -> DataFrame:
     """Counted events that arrived no later than ``lateness_seconds`` after their hour ended."""
     counted = ev.counted_events(tracking)
@@ -91,7 +85,7 @@ def apply_batch(
     if not days:
         partial.unpersist()
         return
-    done = _exists(spark, deltas_path) and (
+    done = tables.path_exists(spark, deltas_path) and (
         spark.read.parquet(deltas_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
     )
     if not done:

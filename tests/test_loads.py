@@ -108,3 +108,19 @@ def test_compact_table_is_idempotent(spark):
     assert len(once) == 1 and once[0][10] == 8
     etl.compact_table(spark, path)
     assert table(spark, path) == once
+
+
+def test_partitioned_lake_gives_same_load_and_prunes_days(spark):
+    from jobpulse.plans import jobs as job_plans
+
+    j = jobs(spark, JOBS)
+    lake_path = new_run_dir(spark, "t") + "/lake"
+    job_plans.write_lake(_tracking(spark), lake_path)
+    partitioned = job_plans.read_lake(spark, lake_path)
+    flat = _warehouse(spark, [_old_row(17, 3, True)])
+    etl.incremental_load(spark, _tracking(spark), j, flat)
+    pruned = _warehouse(spark, [_old_row(17, 3, True)])
+    etl.incremental_load(spark, partitioned, j, pruned)
+    assert table(spark, flat) == table(spark, pruned)
+    plan = etl.prune_lake(partitioned, "2024-03-19 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
