@@ -27,6 +27,12 @@ def kind(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(member)
 
 
+def object_kind(v: Column, path: str = "$") -> Column:
+    """'OBJECT' when the member is a JSON object, else its type name (null when absent)."""
+    as_map = F.try_variant_get(v, path, "map<string,variant>")
+    return F.when(as_map.isNotNull(), F.lit("OBJECT")).otherwise(kind(v, path))
+
+
 def is_object(v: Column, path: str = "$") -> Column:
     return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
 

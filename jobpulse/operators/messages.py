@@ -58,8 +58,15 @@ def with_variant(df: DataFrame, text: Column, paths: list[str], name: str = "_v"
     small enough for generated code.
     """
     parsed = df.withColumn(name, J.parse(text))
-    kinds = [J.kind(F.col(name), p).alias(_kind_col(p)) for p in ["$", *paths]]
-    return parsed.select("*", *kinds)
+    kinds = [J.kind(F.col(name), p).alias(_kind_col(p)) for p in paths if p not in OBJECT_PATHS]
+    # Containers are only ever tested for being objects: a cast to a map answers
+    # that without spelling out the whole type of every nested member.
+    objects = [J.object_kind(F.col(name), p).alias(_kind_col(p)) for p in ["$", *paths] if p in OBJECT_PATHS]
+    return parsed.select("*", *objects, *kinds)
+
+
+# Members that must be JSON objects.
+OBJECT_PATHS = ("$", "$.schema", "$.payload")
 
 
 def _kind_col(path: str) -> str:
@@ -98,7 +105,7 @@ def _num(path: str) -> Column:
 EVENT_PATHS = [f"$.{f.name}" for f in EVENT_FIELDS.fields]
 
 
-def event_verdict(value_text: Column, v: Column) -> Column:
+def event_reject_reason(value_text: Column, v: Column) -> Column:
     """Reason a raw-event JSON value is rejected, null when it is accepted.
 
     Reads the columns added by ``with_variant(df, text, EVENT_PATHS)``.
@@ -128,7 +135,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ``keep`` carries further record columns (such as ``timestamp``) along.
     """
     parsed = with_variant(messages, _text(F.col("value")), EVENT_PATHS)
-    reason = event_verdict(_text(F.col("value")), F.col("_v"))
+    reason = event_reject_reason(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", *keep, _text(F.col("key")).alias("key_text"),
         "_v", reason.alias("_reason"),
@@ -143,7 +150,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 ENVELOPE_PATHS = ["$.schema", "$.payload"] + [f"$.payload.{f.name}" for f in ENVELOPE_PAYLOAD.fields]
 
 
-def envelope_verdict(value_text: Column, v: Column) -> Column:
+def envelope_reject_reason(value_text: Column, v: Column) -> Column:
     """Reason a fact envelope is rejected, null when it is accepted.
 
     Reads the columns added by ``with_variant(df, text, ENVELOPE_PATHS)``.
@@ -190,7 +197,7 @@ def _payload_fields(v: Column, ok: Column) -> list[Column]:
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """One typed fact row per job-hourly record; rejected records keep null fields."""
     parsed = with_variant(messages, _text(F.col("value")), ENVELOPE_PATHS)
-    reason = envelope_verdict(_text(F.col("value")), F.col("_v"))
+    reason = envelope_reject_reason(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", "timestamp", _text(F.col("key")).alias("key_text"),
         "_v", reason.alias("_reason"),
@@ -205,11 +212,11 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 def rejected_messages(event_records: DataFrame | None, envelope_records: DataFrame | None) -> DataFrame:
     """Every record that its topic's decoder rejects, unchanged, with the reason."""
     parts = []
-    kinds = ((event_records, event_verdict, EVENT_PATHS), (envelope_records, envelope_verdict, ENVELOPE_PATHS))
-    for df, verdict, paths in kinds:
+    kinds = ((event_records, event_reject_reason, EVENT_PATHS), (envelope_records, envelope_reject_reason, ENVELOPE_PATHS))
+    for df, reason_of, paths in kinds:
         if df is None:
             continue
-        reason = verdict(_text(F.col("value")), F.col("_v"))
+        reason = reason_of(_text(F.col("value")), F.col("_v"))
         parts.append(
             with_variant(df, _text(F.col("value")), paths)
             .select("topic", "partition", "offset", "key", "value", reason.alias("reason")).where(
@@ -349,7 +356,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Tracker log lines as typed events: 'ok', 'blank' or 'rejected' per line."""
     stripped = F.regexp_replace(F.regexp_replace(F.col("value"), r"^[\s\x{FEFF}]+", ""), r"\s+$", "")
     staged = with_variant(lines.select("path", "line_no", stripped.alias("_line")), F.col("_line"), EVENT_PATHS)
-    reason = event_verdict(F.col("_line"), F.col("_v"))
+    reason = event_reject_reason(F.col("_line"), F.col("_v"))
     staged = staged.select("path", "line_no", "_line", "_v", reason.alias("_reason"))
     status = F.when(F.col("_line") == "", "blank").when(F.col("_reason").isNull(), "ok").otherwise("rejected")
     ok = status == "ok"

@@ -3,7 +3,7 @@
 ``build_job_hourly`` is the whole rollup as one plan: one scan of the lake's seven
 needed columns, one shuffle for the aggregate, and a dimension join sized by Spark.
 The load functions keep the warehouse table current: a gated replace of recent
-date partitions (the default), a reference-style append of partial rows, a forced
+date partitions (the default), an append-only load of partial rows, a forced
 backfill of a date range, and catch-up rounds in bounded event-time windows.
 """
 
@@ -148,7 +148,7 @@ def _load(
 def incremental_append(
     spark: SparkSession, tracking: DataFrame, jobs: DataFrame, warehouse_path: str
 ) -> DataFrame | None:
-    """Reference-style run: append partial hourly rows for events at or after the mark.
+    """Append-only run: add partial hourly rows for events at or after the mark.
 
     The boundary second is included, so a grain can end up in several rows; readers
     sum them (see ``compact_warehouse``). Returns the appended rows, or None when the

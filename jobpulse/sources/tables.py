@@ -8,7 +8,6 @@ they do not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobpulse import schemas
 
@@ -21,18 +20,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def spread_by_partition(df: DataFrame, partition_by: str, spread: list[str] | None = None) -> DataFrame:
-    """Cluster rows by a partition value, spreading each value over many tasks.
+    """Cluster rows by a partition value before a partitioned write.
 
-    Rows are shuffled on (value, hash bucket of ``spread`` columns): every task then
-    writes few files, and a single date holding a large share of all rows is
-    written by many tasks rather than one. The bucket is a hash of the row's own
-    columns, so a retried task rebuilds exactly the same split; adaptive execution
-    merges the buckets of small values.
+    Uses Spark's ``rebalance`` hint: rows of one value go to one task, so each
+    value is written as few files, while adaptive execution splits a value whose
+    shuffle output is skewed (a date holding a large share of all rows is then
+    written by several tasks) and merges small ones. ``spread`` is accepted for
+    callers that name the row key; the split itself is decided by measured sizes.
     """
-    spread = spread or [c for c in df.columns if c != partition_by]
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*spread), F.lit(buckets))
-    return df.repartition(partition_by, bucket)
+    return df.hint("rebalance", partition_by)
 
 
 def write_partitioned(

@@ -19,7 +19,7 @@ def _is_int(v) -> bool:
     return isinstance(v, int) and not isinstance(v, bool)
 
 
-def python_event_verdict(raw: bytes | None):
+def python_reject_reason(raw: bytes | None):
     """Reason a raw-event value is rejected (None when accepted), and its fields."""
     if raw is None:
         return "null_value", None
@@ -51,7 +51,7 @@ def test_decode_messages_matches_python_decoder(spark, data_dir, folder):
     }
     expected = set()
     for r in recs.collect():
-        reason, fields = python_event_verdict(bytes(r["value"]) if r["value"] is not None else None)
+        reason, fields = python_reject_reason(bytes(r["value"]) if r["value"] is not None else None)
         key = bytes(r["key"]).decode() if r["key"] is not None else None
         f = fields or (None,) * 8
         expected.add((r["partition"], r["offset"], key, reason is None, f[0], f[1], f[7]))
@@ -81,7 +81,7 @@ def test_rejected_reasons(spark):
     expected = {i: reason for i, (_, reason) in enumerate(bad) if reason is not None}
     assert got == expected
     for i, (v, reason) in enumerate(bad):
-        assert python_event_verdict(v)[0] == reason, i
+        assert python_reject_reason(v)[0] == reason, i
 
 
 def test_encode_messages_round_trip(spark, sf001):
