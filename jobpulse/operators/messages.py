@@ -49,45 +49,55 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def with_variant(df: DataFrame, text: Column, paths: list[str], name: str = "_v") -> DataFrame:
-    """Parse JSON text once into a VARIANT column, plus one JSON-type column per member.
-
-    The parse and the per-member type names run in their own projection; Spark
-    keeps it apart from the checks that read them (they are referenced several
-    times and are not cheap), so each record is parsed once and the checks stay
-    small enough for generated code.
+def with_variant(df: DataFrame, text: Column, containers: tuple[str, ...], name: str = "_v") -> DataFrame:
+    """Parse JSON text once into a VARIANT, plus one map of member types per object.
+
+    Each container (``$`` for the record, ``$.payload`` for an envelope) is cast to
+    ``map<string,variant>`` once and ``transform_values`` turns it into member name
+    -> JSON type name ('BIGINT', 'STRING', 'DOUBLE', 'DECIMAL(..)', 'VOID' for JSON
+    null, ...); the map is null when the container is not an object. Every check
+    then reads these staged columns, so the generated code stays small.
+
+    ``spark_partition_id()`` is nondeterministic, and Catalyst never pushes a filter
+    through a projection holding one: later filters on the decoded result stay
+    above this projection instead of being rewritten to re-parse the JSON.
     """
     parsed = df.withColumn(name, J.parse(text))
-    kinds = [J.kind(F.col(name), p).alias(_kind_col(p)) for p in paths if p not in OBJECT_PATHS]
-    # Containers are only ever tested for being objects: a cast to a map answers
-    # that without spelling out the whole type of every nested member.
-    objects = [J.object_kind(F.col(name), p).alias(_kind_col(p)) for p in ["$", *paths] if p in OBJECT_PATHS]
-    return parsed.select("*", *objects, *kinds)
+    maps = [
+        F.transform_values(
+            F.try_variant_get(F.col(name), c, "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
+        ).alias(_map_col(c))
+        for c in containers
+    ]
+    return parsed.select("*", *maps, F.spark_partition_id().alias("_part"))
 
 
-# Members that must be JSON objects.
-OBJECT_PATHS = ("$", "$.schema", "$.payload")
+def _map_col(container: str) -> str:
+    return "_m" + container.replace("$", "").replace(".", "_")
 
 
-def _kind_col(path: str) -> str:
-    return "_k" + path.replace("$", "").replace(".", "_")
+def _split(path: str) -> tuple[str, str]:
+    container, _, member = path.rpartition(".")
+    return container, member
 
 
 def _k(path: str) -> Column:
-    return F.col(_kind_col(path))
+    """JSON type name of a member (null when absent or when its container is not an object)."""
+    container, member = _split(path)
+    return F.element_at(F.col(_map_col(container)), F.lit(member))
 
 
 def _present(path: str) -> Column:
-    return _k(path).isNotNull() & (_k(path) != "VOID")
+    return F.coalesce(_k(path) != "VOID", F.lit(False))
 
 
-def _object(path: str) -> Column:
-    return F.coalesce(_k(path).startswith("OBJECT"), F.lit(False))
+def _object(container: str) -> Column:
+    return F.col(_map_col(container)).isNotNull()
 
 
 def _optional(path: str, check: Column) -> Column:
     """A member that may be absent or JSON null, but must have its type when present."""
-    return ~_present(path) | check
+    return ~_present(path) | F.coalesce(check, F.lit(False))
 
 
 def _int(path: str) -> Column:
@@ -102,13 +112,15 @@ def _num(path: str) -> Column:
     return (_k(path) == "BIGINT") | (_k(path) == "DOUBLE") | _k(path).startswith("DECIMAL")
 
 
-EVENT_PATHS = [f"$.{f.name}" for f in EVENT_FIELDS.fields]
+# Objects whose member types the decoders stage.
+EVENT_CONTAINERS = ("$",)
+ENVELOPE_CONTAINERS = ("$", "$.payload")
 
 
 def event_reject_reason(value_text: Column, v: Column) -> Column:
     """Reason a raw-event JSON value is rejected, null when it is accepted.
 
-    Reads the columns added by ``with_variant(df, text, EVENT_PATHS)``.
+    Reads the columns added by ``with_variant(df, text, EVENT_CONTAINERS)``.
     """
     typed = _all(
         [_str("$.create_time") & (F.length(J.get(v, "$.create_time", "string")) > 0)]
@@ -134,7 +146,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
     ``keep`` carries further record columns (such as ``timestamp``) along.
     """
-    parsed = with_variant(messages, _text(F.col("value")), EVENT_PATHS)
+    parsed = with_variant(messages, _text(F.col("value")), EVENT_CONTAINERS)
     reason = event_reject_reason(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", *keep, _text(F.col("key")).alias("key_text"),
@@ -147,13 +159,11 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-ENVELOPE_PATHS = ["$.schema", "$.payload"] + [f"$.payload.{f.name}" for f in ENVELOPE_PAYLOAD.fields]
-
 
 def envelope_reject_reason(value_text: Column, v: Column) -> Column:
     """Reason a fact envelope is rejected, null when it is accepted.
 
-    Reads the columns added by ``with_variant(df, text, ENVELOPE_PATHS)``.
+    Reads the columns added by ``with_variant(df, text, ENVELOPE_CONTAINERS)``.
     """
 
     def p(f: str) -> str:
@@ -174,7 +184,7 @@ def envelope_reject_reason(value_text: Column, v: Column) -> Column:
     return (
         F.when(value_text.isNull(), "null_value")
         .when(v.isNull(), "not_json")
-        .when(~(_object("$") & _object("$.schema") & _object("$.payload")), "not_object")
+        .when(~(_object("$") & _object("$.payload") & F.coalesce(_k("$.schema").startswith("OBJECT"), F.lit(False))), "not_object")
         .when(~required, "missing_field")
         .when(~typed, "wrong_type")
     )
@@ -196,7 +206,7 @@ def _payload_fields(v: Column, ok: Column) -> list[Column]:
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """One typed fact row per job-hourly record; rejected records keep null fields."""
-    parsed = with_variant(messages, _text(F.col("value")), ENVELOPE_PATHS)
+    parsed = with_variant(messages, _text(F.col("value")), ENVELOPE_CONTAINERS)
     reason = envelope_reject_reason(_text(F.col("value")), F.col("_v"))
     staged = parsed.select(
         "topic", "partition", "offset", "timestamp", _text(F.col("key")).alias("key_text"),
@@ -212,7 +222,7 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
 def rejected_messages(event_records: DataFrame | None, envelope_records: DataFrame | None) -> DataFrame:
     """Every record that its topic's decoder rejects, unchanged, with the reason."""
     parts = []
-    kinds = ((event_records, event_reject_reason, EVENT_PATHS), (envelope_records, envelope_reject_reason, ENVELOPE_PATHS))
+    kinds = ((event_records, event_reject_reason, EVENT_CONTAINERS), (envelope_records, envelope_reject_reason, ENVELOPE_CONTAINERS))
     for df, reason_of, paths in kinds:
         if df is None:
             continue
@@ -355,7 +365,7 @@ def approx_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFram
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Tracker log lines as typed events: 'ok', 'blank' or 'rejected' per line."""
     stripped = F.regexp_replace(F.regexp_replace(F.col("value"), r"^[\s\x{FEFF}]+", ""), r"\s+$", "")
-    staged = with_variant(lines.select("path", "line_no", stripped.alias("_line")), F.col("_line"), EVENT_PATHS)
+    staged = with_variant(lines.select("path", "line_no", stripped.alias("_line")), F.col("_line"), EVENT_CONTAINERS)
     reason = event_reject_reason(F.col("_line"), F.col("_v"))
     staged = staged.select("path", "line_no", "_line", "_v", reason.alias("_reason"))
     status = F.when(F.col("_line") == "", "blank").when(F.col("_reason").isNull(), "ok").otherwise("rejected")
