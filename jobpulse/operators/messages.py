@@ -58,18 +58,24 @@ def with_variant(df: DataFrame, text: Column, containers: tuple[str, ...], name:
     null, ...); the map is null when the container is not an object. Every check
     then reads these staged columns, so the generated code stays small.
 
-    ``spark_partition_id()`` is nondeterministic, and Catalyst never pushes a filter
-    through a projection holding one: later filters on the decoded result stay
-    above this projection instead of being rewritten to re-parse the JSON.
+    The parsed value and the maps are guarded by ``spark_partition_id() >= 0``
+    (always true). The guard is nondeterministic, and Catalyst neither pushes a
+    filter through nor inlines a projection holding nondeterministic expressions,
+    so later filters on the decoded result (accepted or rejected) read the staged
+    columns instead of being rewritten to re-parse the JSON once per check.
     """
-    parsed = df.withColumn(name, J.parse(text))
+    staged = F.spark_partition_id() >= 0
+    parsed = df.withColumn(name, F.when(staged, J.parse(text)))
     maps = [
-        F.transform_values(
-            F.try_variant_get(F.col(name), c, "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
+        F.when(
+            staged,
+            F.transform_values(
+                F.try_variant_get(F.col(name), c, "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
+            ),
         ).alias(_map_col(c))
         for c in containers
     ]
-    return parsed.select("*", *maps, F.spark_partition_id().alias("_part"))
+    return parsed.select("*", *maps)
 
 
 def _map_col(container: str) -> str:
