@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import mixing, personal_data, simhash, tokens, toxicity
+from jobpulse import config
+from jobpulse.llm import licenses, merkle, mixing, personal_data, simhash, tokens, toxicity, urls, vectors, warc
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -66,3 +67,43 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     machine = _toxicity_machine(docs, _table(spark, folder, "labels"))
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity("text", machine).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+#: Rules of the page filter: host, path beginning, verdict.
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that decided it."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return urls.judge(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and how near it is to an edited version and to the next document."""
+    return merkle.compare_with_next(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    all_vectors = _table(spark, folder, "embeddings").select("vec_id", vectors.quantized("embedding").alias("v"))
+    return vectors.top_k(all_vectors, all_vectors.where("vec_id % 100 = 0"), 10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives written from the pages hold of each page."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), config.new_run_dir(spark, "archives"))
+    whole = warc.read_archives(archives, with_data=False).where("last")
+    return whole.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, one row each."""
+    found = _table(spark, folder, "documents").select("doc_id", F.explode(licenses.notices("text")).alias("notice"))
+    return found.select("doc_id", "notice.*")
