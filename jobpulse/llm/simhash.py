@@ -1,7 +1,7 @@
 """SimHash near-duplicate detection: fingerprints, links and groups.
 
 Two fingerprints link when they differ in at most two bits. Each is mapped to the bit
-counts of its sixteen 4-bit segments. The Manhattan distance of those counts never
+counts of its 32 two-bit segments. The Manhattan distance of those counts never
 exceeds the number of differing bits, so a grid range join over the counts finds every
 fingerprint that can have a partner, and only those are compared bit by bit. Both steps
 meet in the middle: points at distance two or less share a point at distance one or less
@@ -57,19 +57,19 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
 
 
 def _segment_counts(fp: Column) -> Column:
-    """Bits set in each of the sixteen 4-bit segments, packed into one long."""
-    every_fourth = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(fp, k).bitwiseAND(every_fourth) for k in range(1, 4)), fp.bitwiseAND(every_fourth))
+    """Bits set in each of the 32 two-bit segments (0, 1 or 2), packed into one long."""
+    low = F.lit(0x5555555555555555)
+    one, other = fp.bitwiseAND(low), F.shiftrightunsigned(fp, 1).bitwiseAND(low)
+    return one.bitwiseXOR(other).bitwiseOR(F.shiftleft(one.bitwiseAND(other), 1))
 
 
 def _with_partners_in_reach(fps: DataFrame) -> DataFrame:
     """The fingerprints whose segment counts lie within Manhattan distance two of another's."""
-    steps = "transform(sequence(0, 60, 4), i -> {})"
-    up = steps.format("if((shiftrightunsigned(cell, i) & 15) < 4, cell + shiftleft(1L, i), null)")
-    down = steps.format("if((shiftrightunsigned(cell, i) & 15) > 0, cell - shiftleft(1L, i), null)")
+    steps = "transform(sequence(0, 62, 2), i -> if((shiftrightunsigned(cell, i) & 3) = {}, null, cell ^ shiftleft({}L, i)))"
+    between_0_and_1, between_1_and_2 = steps.format(2, 1), steps.format(0, 3)
     cells = (
         fps.select("fp", _segment_counts(F.col("fp")).alias("cell"))
-        .select("fp", F.explode(F.expr(f"concat(array(cell), {up}, {down})")).alias("cell"))
+        .select("fp", F.explode(F.expr(f"concat(array(cell), {between_0_and_1}, {between_1_and_2})")).alias("cell"))
         .where("cell is not null")
     )
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
