@@ -159,7 +159,8 @@ def _marking_words(bad: list[set[str]], good: list[set[str]]) -> list[str]:
 def train(toxic: list[str], clean: list[str]) -> Weights:
     """Learn from labelled texts. Words that mark toxic texts are the positive examples,
     words of clean texts the negative ones, those most like a positive first."""
-    bad, good = _unlike([set(words_of(t)) for t in toxic]), _unlike([set(words_of(t)) for t in clean])
+    pool: dict[str, str] = {}  # one copy of each word, or the sets would take much memory
+    bad, good = (_unlike([{pool.setdefault(w, w) for w in words_of(t)} for t in texts]) for texts in (toxic, clean))
     telling = _marking_words(bad, good) if bad and good else []
     if not telling:
         return Weights(np.zeros(0, np.uint64), np.zeros(0), bias=FLOOR)
