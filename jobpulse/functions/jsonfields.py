@@ -16,47 +16,21 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of JSON text, null when the text is not valid JSON (empty text included)."""
-    return F.try_parse_json(text)
+END = "end-of-record"
 
 
-def kind(v: Column, path: str = "$") -> Column:
-    """JSON type name of a member: 'BIGINT', 'STRING', 'OBJECT<...>', 'VOID', ... or null when absent."""
-    member = v if path == "$" else F.variant_get(v, path, "variant")
-    return F.schema_of_variant(member)
+def parse_with_end(text: Column) -> Column:
+    """VARIANT of JSON text followed by a marker in one array, null when that is not valid JSON.
 
+    The parser ignores what follows a complete value; within an array nothing can follow
+    unnoticed. Stage the result as a column and read the value with ``alone``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
 
-def object_kind(v: Column, path: str = "$") -> Column:
-    """'OBJECT' when the member is a JSON object, else its type name (null when absent)."""
-    as_map = F.try_variant_get(v, path, "map<string,variant>")
-    return F.when(as_map.isNotNull(), F.lit("OBJECT")).otherwise(kind(v, path))
 
-
-def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(kind(v, path).startswith("OBJECT"), F.lit(False))
-
-
-def present(v: Column, path: str) -> Column:
-    """Member present and not JSON null."""
-    k = kind(v, path)
-    return k.isNotNull() & (k != "VOID")
-
-
-def is_integer(v: Column, path: str, int_range: bool = False) -> Column:
-    ok = kind(v, path) == "BIGINT"
-    if int_range:
-        ok = ok & F.try_variant_get(v, path, "int").isNotNull()
-    return ok
-
-
-def is_number(v: Column, path: str) -> Column:
-    k = kind(v, path)
-    return (k == "BIGINT") | (k == "DOUBLE") | k.startswith("DECIMAL")
-
-
-def is_string(v: Column, path: str) -> Column:
-    return kind(v, path) == "STRING"
+def alone(parsed: Column) -> Column:
+    """The value parsed by ``parse_with_end``, null unless it was the only one in its text."""
+    single = (F.try_variant_get(parsed, "$[1]", "string") == END) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(single, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, spark_type: str) -> Column:

@@ -49,7 +49,9 @@ def arrival_time(create_time: Column | str) -> Column:
         .bitwiseOR(F.shiftleft(hex_part(10, 4), 32))
         .bitwiseOR(hex_part(1, 8))
     )
-    micros = F.floor((ticks - F.lit(UUID_EPOCH_OFFSET_TICKS)) / F.lit(10)).cast("bigint")
+    since = ticks - F.lit(UUID_EPOCH_OFFSET_TICKS)
+    # Whole-number division: as a fraction, so many ticks would be rounded.
+    micros = F.call_function("div", since - F.pmod(since, F.lit(10)), F.lit(10))
     return F.when(c.rlike(UUID_PATTERN), F.timestamp_micros(micros))
 
 

@@ -65,7 +65,8 @@ def with_variant(df: DataFrame, text: Column, containers: tuple[str, ...], name:
     columns instead of being rewritten to re-parse the JSON once per check.
     """
     staged = F.spark_partition_id() >= 0
-    parsed = df.withColumn(name, F.when(staged, J.parse(text)))
+    whole = df.withColumn(f"{name}_whole", F.when(staged, J.parse_with_end(text)))
+    parsed = whole.withColumn(name, F.when(staged, J.alone(F.col(f"{name}_whole")))).drop(f"{name}_whole")
     maps = [
         F.when(
             staged,

@@ -11,6 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def publisher_weekly(compacted: DataFrame) -> DataFrame:
+    """Weekly traffic per publisher from compacted warehouse rows; weeks start on Monday,
+    rows without a date form a group of their own."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    weekly = compacted.groupBy("publisher_id", F.date_trunc("week", "dates").cast("date").alias("week_start")).agg(
+        total("clicks").alias("clicks"), total("conversion").alias("conversions"), total("spend_hour").cast("double").alias("spend")
+    )
+    return weekly.withColumn("conversion_rate", F.when(F.col("clicks") != 0, F.col("conversions") / F.col("clicks")))
+
+
 def _z(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 

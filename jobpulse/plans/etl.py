@@ -16,9 +16,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.timeparse import DEFAULT_MARK, mark_literal, mark_text
+from jobpulse.config import new_run_dir
+from jobpulse.functions.timeparse import DEFAULT_MARK, mark_literal
 from jobpulse.operators import events as ev
-from jobpulse.operators import funnel
+from jobpulse.operators import funnel, quality
 from jobpulse.operators import warehouse as wh
 from jobpulse.schemas import GRAIN
 from jobpulse.sources import tables
@@ -59,22 +60,6 @@ def single_writer(spark: SparkSession, table_path: str):
         fs.delete(lock, False)
 
 
-def _latest_after(counted: DataFrame, mark: str) -> tuple[str | None, str | None]:
-    """Latest counted event time, and the earliest one after the mark, as text.
-
-    One single-row aggregate; times travel as text so the driver's own time zone
-    never shifts them.
-    """
-    row = counted.agg(
-        mark_text(F.max("event_time")).alias("latest"),
-        F.date_format(
-            F.min(F.when(F.col("event_time") > mark_literal(mark), F.col("event_time"))),
-            "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        ).alias("first_after"),
-    ).first()
-    return row["latest"], row["first_after"]
-
-
 def has_new_data(counted: DataFrame, mark: str) -> bool:
     """Gate: is there a counted event strictly after the mark?"""
     return counted.where(F.col("event_time") > mark_literal(mark)).limit(1).count() > 0
@@ -136,15 +121,20 @@ def _load(
         mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
     if not (force or has_new_data(counted, mark)):
         return False
-    first_day = F.to_date(mark_literal(mark) - F.make_dt_interval(secs=F.lit(float(lookback_hours) * 3600)))
-    events = counted.where(F.col("dates") >= first_day)
+    first_day = (_moment(mark) - dt.timedelta(hours=lookback_hours)).date()
+    events = counted.where(F.col("dates") >= F.lit(first_day))
     if event_time_upto is not None:
-        events = events.where(F.col("event_time") <= mark_literal(event_time_upto))
-    fact = funnel.job_hourly(events, jobs, with_latest=True)
-    tables.replace_partitions(fact, warehouse_path, "dates", spread=list(GRAIN))
+        events = events.where((F.col("event_time") <= mark_literal(event_time_upto)) & (F.col("dates") <= F.lit(_moment(event_time_upto).date())))
+    fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
+    tables.replace_days(spark, fact, warehouse_path, first_day)
     return True
 
 
+def _moment(text: str) -> dt.datetime:
+    """Wall-clock text, with or without fractional seconds; no time zone is involved."""
+    return dt.datetime.fromisoformat(text)
+
+
 def incremental_append(
     spark: SparkSession, tracking: DataFrame, jobs: DataFrame, warehouse_path: str
 ) -> DataFrame | None:
@@ -159,7 +149,7 @@ def incremental_append(
         mark, has_new = gate(tracking, warehouse)
         if not has_new:
             return None
-        events = ev.counted_events(tracking).where(F.col("event_time") >= mark_literal(mark))
+        events = ev.counted_events(prune_lake(tracking, mark)).where(F.col("event_time") >= mark_literal(mark))
         # Materialise the run's rows once in the shared checkpoint folder: the same
         # rows are appended and returned, and the lineage back to the lake is cut.
         fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
@@ -178,9 +168,11 @@ def backfill_range(
     """Forced recompute of the days in [first, last] (yyyy-MM-dd), replacing those partitions only."""
     with single_writer(spark, warehouse_path):
         in_range = F.col("dates").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        if "event_date" in tracking.columns:
+            tracking = tracking.where(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
         events = ev.counted_events(tracking).where(in_range)
-        fact = funnel.job_hourly(events, jobs, with_latest=True)
-        tables.replace_partitions(fact, warehouse_path, "dates", spread=list(GRAIN))
+        fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
+        tables.replace_days(spark, fact, warehouse_path, first, last)
 
 
 def catch_up_loads(
@@ -189,31 +181,53 @@ def catch_up_loads(
     jobs: DataFrame,
     warehouse_path: str,
     window_seconds: float = 86400,
-    max_rounds: int = 100000,
 ) -> int:
     """Run gated loads in bounded event-time windows until the mark catches up.
 
     Each round persists the table (and so the new mark) before the next one reads
-    it. Returns the number of rounds that wrote.
+    it. Every round raises the mark, so the rounds end by themselves. Returns their number.
+    The events from the mark's day on are first written by day in the shared folder, so
+    a round reads only the days of its window.
     """
-    # The rounds re-read the same counted events; keep them cached (recomputed from
-    # the lake if an executor holding blocks is lost).
-    counted = ev.counted_events(tracking).persist()
-    rounds = 0
     with single_writer(spark, warehouse_path):
-        while rounds < max_rounds:
-            mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
-            _, first_after = _latest_after(counted, mark)
+        mark, rounds = wh.mark_value(tables.read_fact_table(spark, warehouse_path)), 0
+        staged = new_run_dir(spark, "catch_up") + "/events"
+        recent = ev.counted_events(prune_lake(tracking, mark)).where(F.col("dates") >= F.lit(_moment(mark).date()))
+        tables.write_partitioned(recent, staged, "dates")
+        counted = spark.read.schema(recent.schema).parquet(staged)
+        time_text = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        firsts = sorted(tuple(r) for r in counted.groupBy("dates").agg(time_text(F.min("event_time"))).collect())  # one per day
+        while True:
+            today = counted.where((F.col("dates") == F.lit(_moment(mark).date())) & (F.col("event_time") > mark_literal(mark)))
+            first_after = today.agg(time_text(F.min("event_time"))).first()[0]
+            first_after = first_after or next((t for day, t in firsts if day > _moment(mark).date()), None)
             if first_after is None:
-                break
-            # Wall-clock text arithmetic: no time zone is involved on either side.
-            start = dt.datetime.strptime(first_after, "%Y-%m-%d %H:%M:%S.%f")
-            upto = (start + dt.timedelta(seconds=window_seconds)).strftime("%Y-%m-%d %H:%M:%S.%f")
-            # The round already knows there is newer data and what the mark is.
+                return rounds
+            upto = (_moment(first_after) + dt.timedelta(seconds=window_seconds)).strftime("%Y-%m-%d %H:%M:%S.%f")
             _load(spark, counted, jobs, warehouse_path, 0, True, upto, mark)
-            rounds += 1
-    counted.unpersist()
-    return rounds
+            mark, rounds = wh.mark_value(tables.read_fact_table(spark, warehouse_path)), rounds + 1
+
+
+def repair_late_events(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, warehouse_path: str) -> bool:
+    """Recompute the hourly grains of events that reached the lake after the mark.
+
+    A load from the mark on misses events that happened before it and arrived later. Their
+    grains are summed anew over all events up to the mark, stamped with the mark, and replace
+    the warehouse's rows of these grains; all other rows stay. Returns whether there were any."""
+    with single_writer(spark, warehouse_path):
+        warehouse = tables.read_fact_table(spark, warehouse_path)
+        mark = wh.mark_value(warehouse)
+        counted = ev.counted_events(tracking).where(F.col("event_time") <= mark_literal(mark))
+        late = quality.late_events(counted, mark).select("create_time")
+        grains = counted.join(late, "create_time", "left_semi").select(*GRAIN).distinct().checkpoint()
+        days = [r[0] for r in grains.select("dates").distinct().collect()]
+        if not days:
+            return False
+        touched = counted.where(F.col("dates").isin(days)).join(grains, list(GRAIN), "left_semi")
+        repaired = funnel.job_hourly(touched, jobs, with_latest=True).withColumn("latest_update_time", mark_literal(mark))
+        others = warehouse.where(F.col("dates").isin(days)).join(grains, list(GRAIN), "left_anti")
+        tables.replace_partitions(others.unionByName(repaired.select(*others.columns)).checkpoint(), warehouse_path)
+        return True
 
 
 __all__ = [
@@ -224,6 +238,7 @@ __all__ = [
     "incremental_append",
     "incremental_load",
     "mark_literal",
+    "repair_late_events",
     "single_writer",
     "write_job_hourly",
 ]

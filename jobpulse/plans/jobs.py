@@ -197,6 +197,12 @@ def warehouse_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.warehouse_daily_totals(wh.compact_warehouse(_warehouse(spark, base_dir)))
 
 
+def publisher_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly clicks, conversions and spend per publisher, as the warehouse has them."""
+    use_job_settings(spark)
+    return reports.publisher_weekly(wh.compact_warehouse(_warehouse(spark, base_dir)))
+
+
 def reconcile_warehouse(spark: SparkSession, base_dir: str, first_day: str = "2024-03-01") -> DataFrame:
     """Warehouse versus a fresh recompute from the lake, over the dates both cover."""
     use_job_settings(spark)
@@ -391,7 +397,7 @@ def sink_upsert(spark: SparkSession, base_dir: str, keys: tuple[str, ...] = ("jo
     use_job_settings(spark)
     out = new_run_dir(spark, "sink_upsert")
     sinks.upsert(spark, _decoded_facts(spark, base_dir), out, list(keys))
-    return spark.read.parquet(out)
+    return sinks.read_keyed(spark, out)
 
 
 def sink_keyed_insert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,7 +408,7 @@ def sink_keyed_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sink_keyed_insert")
     conflicts = sinks.keyed_insert(spark, _decoded_facts(spark, base_dir), out + "/table", ["job_id"])
     conflicts.write.mode("overwrite").parquet(out + "/conflicts")
-    return spark.read.parquet(out + "/table")
+    return sinks.read_keyed(spark, out + "/table")
 
 
 def sink_offset_insert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,13 +437,11 @@ def relay_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, base_dir: str, name: str, schema) -> DataFrame:
-    """A table file as a streaming source (new files matching the name are picked up)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(base_dir)
-    )
+    """A table as a streaming source: one file, or a folder whose new files are picked up.
+
+    As a pattern the path may name either; a plain path would have to be a folder."""
+    path = f"{base_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(path)
 
 
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ they do not need.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpulse import schemas
 
@@ -49,6 +52,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "dates", sp
     )
 
 
+def replace_days(spark: SparkSession, df: DataFrame, path: str, first: dt.date | str, last: dt.date | str | None = None) -> None:
+    """Make a date-partitioned fact table hold exactly ``df`` from day ``first`` to ``last``
+    (open-ended if None). Days that get no rows are overwritten as empty; others stay."""
+    days = F.col("dates") >= F.lit(str(first)).cast("date")
+    if last is not None:
+        days = days & (F.col("dates") <= F.lit(str(last)).cast("date"))
+    held = lambda: {r[0] for r in read_fact_table(spark, path).where(days).select("dates").distinct().collect()}
+    before = held()
+    replace_partitions(df, path)
+    if before:
+        written = {r[0] for r in df.select("dates").distinct().collect()}
+        for day in sorted(before - written):
+            spark.createDataFrame([], df.drop("dates").schema).write.mode("overwrite").parquet(f"{path}/dates={day}")
+
+
 def read_fact_table(spark: SparkSession, path: str, with_stamp: bool = True) -> DataFrame:
     """Read a date-partitioned fact table back with the fact's column order."""
     schema = schemas.WAREHOUSE if with_stamp else schemas.FACT

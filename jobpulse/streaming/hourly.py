@@ -10,8 +10,8 @@ events are split into batches.
 An hour closes a fixed lateness after it ends: an event whose arrival time (the
 time stamped in its create_time) is later than that is dropped as late. The rule
 looks at each event alone, so the final table is the same for any batch sizes.
-Each batch's partial sums are kept, tagged with the batch id, in a deltas table
-next to the fact, so a replayed batch never counts twice.
+Each batch's partial sums are kept in a folder of their own next to the fact, which a
+replay overwrites, so a repeated or half-written batch counts once.
 """
 
 from __future__ import annotations
@@ -63,6 +63,17 @@ def _partial(events: DataFrame) -> DataFrame:
     )
 
 
+DELTAS = (
+    "job_id long, hours int, publisher_id long, campaign_id long, group_id long, disqualified_application long, "
+    "qualified_application long, conversion long, clicks long, spend_hour double, batch_id long, dates date"
+)
+
+
+def deltas_path(table_path: str) -> str:
+    """Where the partial sums of a fact table's batches lie."""
+    return table_path.rstrip("/") + "_deltas"
+
+
 def apply_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -73,26 +84,16 @@ def apply_batch(
 ) -> None:
     """Fold one micro-batch into the fact table; replaying a batch changes nothing.
 
-    The batch's partial sums are appended, tagged with the batch id, to a deltas
-    table next to the fact (skipped when that id is already there), and the days the
-    batch touches are then recomputed from all their deltas. A failure at any step
-    is repaired by the replay: the append is skipped or redone whole, and the
-    recompute is a pure function of the deltas.
+    The batch's partial sums overwrite the batch's own folder, and the days it touches are
+    recomputed from all batches' sums. A failure at any step is repaired by the replay.
     """
-    deltas_path = table_path.rstrip("/") + "_deltas"
-    partial = _partial(on_time_events(batch, lateness_seconds)).persist()
-    days = [r[0] for r in partial.select("dates").distinct().collect()]  # the days of one batch
+    own = f"{deltas_path(table_path)}/batch_id={batch_id}"
+    tables.write_partitioned(_partial(on_time_events(batch, lateness_seconds)), own, "dates", mode="overwrite")
+    sums = spark.read.schema(DELTAS).parquet(deltas_path(table_path))
+    days = [r[0] for r in sums.where(F.col("batch_id") == batch_id).select("dates").distinct().collect()]  # of one batch
     if not days:
-        partial.unpersist()
         return
-    done = tables.path_exists(spark, deltas_path) and (
-        spark.read.parquet(deltas_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    )
-    if not done:
-        tables.write_partitioned(partial.withColumn("batch_id", F.lit(batch_id).cast("bigint")), deltas_path,
-                                 "dates", spread=GRAIN)
-    partial.unpersist()
-    touched = spark.read.parquet(deltas_path).where(F.col("dates").isin(days))
+    touched = sums.where(F.col("dates").isin(days))
     summed = touched.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES])
     tables.replace_partitions(_fact_rows(summed, jobs), table_path, "dates", spread=GRAIN)
 
@@ -106,7 +107,12 @@ def start_hourly(
     lateness_seconds: int = 7200,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming rollup over a streaming DataFrame of lake rows."""
+    """Start the streaming rollup over a streaming DataFrame of lake rows.
+
+    A fact table belongs to the checkpoint it was built with: a new checkpoint would read
+    all events again and count them twice, so it needs a new table, and ValueError says so."""
+    if tables.path_exists(spark, deltas_path(table_path)) and not tables.path_exists(spark, f"{checkpoint_path}/metadata"):
+        raise ValueError(f"{table_path} was built with another checkpoint than {checkpoint_path}; start a new table")
     writer = tracking_stream.writeStream.foreachBatch(
         lambda df, batch_id: apply_batch(spark, df, batch_id, jobs, table_path, lateness_seconds)
     ).option("checkpointLocation", checkpoint_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
@@ -124,3 +126,34 @@ def test_partitioned_lake_gives_same_load_and_prunes_days(spark):
     assert table(spark, flat) == table(spark, pruned)
     plan = etl.prune_lake(partitioned, "2024-03-19 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_eventless_days_in_a_replaced_range_are_cleared(spark):
+    path = _warehouse(spark, [_old_row(17, 3, True), _old_row(20, 3, False), _old_row(22, 3, False)])
+    etl.backfill_range(spark, _tracking(spark), jobs(spark, JOBS), path, "2024-03-18", "2024-03-21")
+    assert sorted(r["dates"].day for r in tables.read_fact_table(spark, path).where("job_id = 9").collect()) == [17, 22]
+    etl.incremental_load(spark, _tracking(spark), jobs(spark, JOBS), path, lookback_hours=96, force=True)
+    assert [r["dates"].day for r in tables.read_fact_table(spark, path).where("job_id = 9").collect()] == []
+
+
+def test_repair_recomputes_only_grains_of_late_events(spark):
+    import uuid
+
+    def arrived(day, hour):  # a version 1 UUID stamped with an arrival time
+        ticks = int((dt.datetime(2024, 3, day, hour) - dt.datetime(1582, 10, 15)).total_seconds()) * 10**7
+        return str(uuid.UUID(fields=(ticks & 0xFFFFFFFF, ticks >> 32 & 0xFFFF, ticks >> 48 | 0x1000, 128, 0, day * 100 + hour)))
+
+    path = _warehouse(spark, [_old_row(17, 3, True), _old_row(17, 5, True)])  # the mark is 03-18 06:00
+    events = [
+        ev("2024-03-17 03:10:00", 9, "click", 2, 5, 7, 1, create_time=arrived(17, 4)),
+        ev("2024-03-17 04:10:00", 1, "click", 2, 5, 10, 1, create_time=arrived(17, 5)),
+        ev("2024-03-17 04:20:00", 1, "click", 3, 5, 10, 1, create_time=arrived(19, 5)),
+    ]
+    before = table(spark, path)
+    assert etl.repair_late_events(spark, tracking(spark, events), jobs(spark, JOBS), path)
+    after = table(spark, path)
+    added = [r for r in after if r not in before]
+    assert all(r in after for r in before) and len(added) == 1
+    assert added[0][0] == 1 and added[0][2] == 4 and 2 in added[0] and 5.0 in added[0]
+    etl.repair_late_events(spark, tracking(spark, events), jobs(spark, JOBS), path)
+    assert table(spark, path) == after

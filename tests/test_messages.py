@@ -8,6 +8,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.functions import jsonfields as J
+from jobpulse.functions.timeparse import arrival_time
 from jobpulse.operators import messages
 from jobpulse.plans import etl
 from jobpulse.sources import lake
@@ -122,3 +124,18 @@ def test_parse_log_lines_statuses(spark):
     df = spark.createDataFrame(lines, "path string, line_no bigint, value string")
     got = {r["line_no"]: (r["status"], r["create_time"]) for r in messages.parse_log_lines(df).collect()}
     assert got == {1: ("blank", None), 2: ("ok", "a"), 3: ("rejected", None), 4: ("rejected", None)}
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    good = '{"create_time":"c","job_id":1}'
+    values = [good, good + " junk", good + good, good + "]", good + ',"end-of-record"', good + "  "]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    parsed = df.select(J.alone(J.parse_with_end(F.col("value"))).isNotNull().alias("ok"))
+    assert [r["ok"] for r in parsed.collect()] == [True, False, False, False, False, True]
+
+
+def test_arrival_time_is_exact_to_the_microsecond(spark):
+    ticks = 139_300_000_000_000_019  # 1.9 microseconds past a whole number
+    text = f"{ticks & 0xFFFFFFFF:08x}-{ticks >> 32 & 0xFFFF:04x}-1{ticks >> 48:03x}-8000-000000000000"
+    got = spark.createDataFrame([(text,)], "c string").select(F.unix_micros(arrival_time("c"))).first()[0]
+    assert got == (ticks - 122192928000000000) // 10

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
@@ -78,6 +81,50 @@ def test_stream_relay_inserts_each_coordinate_once(spark, sf001):
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    base = new_run_dir(spark, "t")
+    for name in ("tracking", "job"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    got = jobs.stream_job_hourly(spark, base)
+    assert rows_of(got.collect()) == rows_of(jobs.stream_job_hourly(spark, sf001).collect())
+
+
+#: An event's id (made up for the test), stamped 2024-03-18 by its time part.
+EVENT_ID = "f9c1a000-e4f4-11ee-8000-000000000001"
+
+
+def _record(spark, offset, minute, bid, value=None):
+    body = value or f'{{"create_time":"{EVENT_ID}","bid":{bid},"custom_track":"click","job_id":1,"ts":"2024-03-18 07:00:00"}}'
+    ts = dt.datetime(2024, 3, 18, 7, minute)
+    return spark.createDataFrame([(b"1", body.encode(), "t", 0, offset, ts)], MESSAGES)
+
+
+def test_latest_record_of_an_event_stands_in_any_split(spark):
+    old, new = _record(spark, 1, 1, 1), _record(spark, 2, 5, 9)
+    for split in ([old, new], [new, old], [old.union(new)], [old, new, old]):
+        run = new_run_dir(spark, "t")
+        for batch in split:
+            ingest.land_batch(spark, batch, None, run + "/lake", run + "/q")
+        assert [r["bid"] for r in ingest.read_landed(spark, run + "/lake").collect()] == [9]
+
+
+def test_batch_that_lands_nothing_is_followed_by_a_good_one(spark):
+    run = new_run_dir(spark, "t")
+    ingest.land_batch(spark, _record(spark, 1, 1, 1, value="{oops"), None, run + "/lake", run + "/q")
+    ingest.land_batch(spark, _record(spark, 2, 2, 3), None, run + "/lake", run + "/q")
+    assert ingest.read_landed(spark, run + "/lake").count() == 1
+
+
+def test_new_checkpoint_over_an_existing_fact_is_refused(spark, sf001):
+    run = new_run_dir(spark, "t")
+    tracking = lake.read_tracking(spark, f"{sf001}/tracking.parquet")
+    jobs_df = lake.read_jobs(spark, f"{sf001}/job.parquet")
+    hourly.apply_batch(spark, tracking, 0, jobs_df, run + "/fact", 7200)
+    stream = spark.readStream.schema(TRACKING).parquet(sf001)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        hourly.start_hourly(spark, stream, jobs_df, run + "/fact", run + "/new")
+
+
 def test_replayed_hourly_batch_counts_once(spark, sf001):
     run = new_run_dir(spark, "t")
     tracking = lake.read_tracking(spark, f"{sf001}/tracking.parquet")
