@@ -63,7 +63,7 @@ def _header(page: dict) -> bytes:
     return "\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + http
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Write one compressed archive per task below ``folder`` and return their paths.
 
     Takes page_id, url and html (null: empty). Of pages with equal payloads of at least
@@ -76,8 +76,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     repeated = pages.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
     repeated = work.save(repeated.where("n > 1").select("digest", "first_id"))
     pieces = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / CHUNK_BYTES)),
-        lambda i: F.substring(F.col("payload"), (i * CHUNK_BYTES + 1).cast("int"), F.lit(CHUNK_BYTES)),
+        F.sequence(F.lit(0).cast("long"), F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / chunk_bytes)),
+        lambda i: F.substring(F.col("payload"), (i * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)),
     )
     rows = (
         pages.join(repeated, "digest", "left")
@@ -122,7 +122,7 @@ def _page(name: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
-def chunks_of(stream: io.BufferedIOBase, with_data: bool = True) -> Iterator[tuple]:
+def chunks_of(stream: io.BufferedIOBase, with_data: bool = True, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
     """The payload chunks of an uncompressed archive, in the columns of CHUNKS."""
     while stream.peek(1):
         warc, _ = _lines(stream)
@@ -137,8 +137,8 @@ def chunks_of(stream: io.BufferedIOBase, with_data: bool = True) -> Iterator[tup
             continue
         digest, size, number = hashlib.sha256(), 0, 0
         while True:
-            data = stream.read(min(left, CHUNK_BYTES))
-            if len(data) < min(left, CHUNK_BYTES):
+            data = stream.read(min(left, chunk_bytes))
+            if len(data) < min(left, chunk_bytes):
                 raise EOFError(f"the archive ends within record {warc['warc-record-id']}")
             digest.update(data)
             left, size = left - len(data), size + len(data)
@@ -148,7 +148,7 @@ def chunks_of(stream: io.BufferedIOBase, with_data: bool = True) -> Iterator[tup
                 break
 
 
-def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, with_data: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """All payload chunks of the archives listed in column ``archive``.
 
     payload_bytes and payload_digest cover the payload up to and including the chunk; the
@@ -164,7 +164,7 @@ def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
             for path in batch.column("archive").to_pylist():
                 rows, held = [], 0
                 with _open(path, "r") as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 16) as stream:
-                    for row in chunks_of(stream, with_data):
+                    for row in chunks_of(stream, with_data, chunk_bytes):
                         rows.append(row)
                         held += len(row[5] or b"")
                         if held >= BATCH_BYTES or len(rows) >= 10_000:
