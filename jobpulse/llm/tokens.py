@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct text segments whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_SEGMENTS = 400_000
+REMEMBERED_SEGMENTS = 250_000
 #: And token pairs whose fit it remembers.
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 250_000
 
 
 class Codec:

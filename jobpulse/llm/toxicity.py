@@ -34,7 +34,7 @@ SKIP = 0.6
 #: No word counts for less.
 FLOOR = -1.0
 #: Distinct words whose scores a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 _MARKS = re.compile(r"[\W_]+")
 _SPELLED = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
