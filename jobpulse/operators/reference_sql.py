@@ -325,3 +325,11 @@ SELECT job_id, dates, hours, publisher_id, campaign_id, group_id, side,
        CAST(wc AS BIGINT) AS warehouse_clicks, CAST(kc AS BIGINT) AS lake_clicks,
        CAST(ws AS DOUBLE) AS warehouse_spend, CAST(ks AS DOUBLE) AS lake_spend
 FROM j WHERE wc <> kc OR ws <> ks OR other_diff"""
+
+PUBLISHER_WEEKLY = f"""
+SELECT publisher_id, CAST(date_trunc('week', dates) AS DATE) AS week_start,
+       CAST(sum(coalesce(clicks, 0)) AS BIGINT) AS clicks, CAST(sum(coalesce(conversion, 0)) AS BIGINT) AS conversions,
+       CAST(sum(coalesce(spend_hour, 0)) AS DOUBLE) AS spend,
+       sum(coalesce(conversion, 0)) / nullif(sum(coalesce(clicks, 0)), 0) AS conversion_rate
+FROM ({COMPACT_WAREHOUSE.strip().rstrip(";")}) GROUP BY ALL
+"""

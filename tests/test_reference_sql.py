@@ -33,6 +33,7 @@ CASES = {
     "hour_of_day_profile": R.HOUR_OF_DAY_PROFILE,
     "job_funnel_rates": R.JOB_FUNNEL_RATES,
     "warehouse_daily_totals": R.WAREHOUSE_DAILY_TOTALS,
+    "publisher_weekly": R.PUBLISHER_WEEKLY,
     "tracking_quality": R.TRACKING_QUALITY,
     "quarantine_events": R.QUARANTINE_EVENTS,
     "orphan_jobs": R.ORPHAN_JOBS,
