@@ -220,7 +220,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Weights:
     for mark, n in counts.items():
         share = F.when(F.col("mark") == mark, min(1.0, TRAINING_DOCS / n)).otherwise(share)
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("doc_id", "mark", "text").collect()
+    # About 2 * TRAINING_DOCS ids at any scale, so they go to the texts and no text is shuffled.
+    texts = docs.select("doc_id", "text").where("text is not null")
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "mark", "text").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return train([r["text"] for r in rows if r["mark"] == 1], [r["text"] for r in rows if r["mark"] == 0])
 
