@@ -1,4 +1,4 @@
-"""A session whose tasks cross partitions even on a few rows."""
+"""The tokenizer model that the tests read."""
 
 from __future__ import annotations
 
