@@ -35,6 +35,8 @@ SKIP = 0.6
 FLOOR = -1.0
 #: Distinct words whose scores a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 250_000
+#: Characters of text (about) whose words are held in memory at a time.
+HELD_CHARS = 2_000_000
 
 _MARKS = re.compile(r"[\W_]+")
 _SPELLED = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
@@ -194,18 +196,33 @@ def train(toxic: list[str], clean: list[str]) -> Weights:
     return machine
 
 
+def _runs(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in runs of about HELD_CHARS; null becomes the empty text."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text or "")
+        size += len(run[-1])
+        if size >= HELD_CHARS:
+            yield run
+            run, size = [], 0
+    yield run
+
+
 def _worst(machine: Weights, known: dict[str, float], texts: list[str | None]) -> np.ndarray:
     """The three highest word scores of each text; missing words score lowest."""
-    lists = [words_of(t) if t else [] for t in texts]
-    new = list({w for s in lists for w in s if w not in known})
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-        new = list({w for s in lists for w in s})
-    for at in range(0, len(new), 20_000):
-        some = new[at : at + 20_000]
-        known.update(zip(some, np.maximum(machine.score_words(some), FLOOR).tolist()))
-    score = known.__getitem__
-    return np.array([(*sorted(map(score, s), reverse=True)[:3], FLOOR, FLOOR, FLOOR)[:3] for s in lists]).reshape(-1, 3)
+    worst = []
+    for run in _runs(texts):
+        lists = [words_of(t) for t in run]
+        new = list({w for s in lists for w in s if w not in known})
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = list({w for s in lists for w in s})
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            known.update(zip(some, np.maximum(machine.score_words(some), FLOOR).tolist()))
+        score = known.__getitem__
+        worst += [(*sorted(map(score, s), reverse=True)[:3], FLOOR, FLOOR, FLOOR)[:3] for s in lists]
+    return np.array(worst).reshape(-1, 3)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Weights:
