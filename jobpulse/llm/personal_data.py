@@ -200,6 +200,17 @@ def model_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
     return [sorted(f, key=lambda s: s[1]) for f in found]
 
 
+def spans_of(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+    """(kind, start, end) of all personal data in each text, by start, then kind."""
+    order = {k: i for i, k in enumerate((*BASE_KINDS, *MODEL_KINDS))}
+    out = []
+    for text, added in zip(texts, model_spans(texts)):
+        found = base_spans(text)
+        clear = [s for s in added if not any(a < s[2] and s[1] < b for _, a, b in found)] if found else added
+        out.append(sorted(found + clear, key=lambda s: (s[1], order[s[0]])))
+    return out
+
+
 def spans(text: Column | str) -> Column:
     """All personal data in a text: an array of (kind, start, end), by start, then kind.
 
@@ -209,19 +220,23 @@ def spans(text: Column | str) -> Column:
     @F.arrow_udf(SPANS)
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        order = {k: i for i, k in enumerate((*BASE_KINDS, *MODEL_KINDS))}
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            out = []
-            for text, added in zip(texts, model_spans(texts)):
-                found = base_spans(text)
-                clear = [s for s in added if not any(a < s[2] and s[1] < b for _, a, b in found)] if found else added
-                out.append([dict(zip(("kind", "start", "end"), s)) for s in sorted(found + clear, key=lambda s: (s[1], order[s[0]]))])
-            yield pa.array(out, pa.list_(kind))
+            found = spans_of([t or "" for t in batch.to_pylist()])
+            yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in found], pa.list_(kind))
 
     return of.asNondeterministic()(text)
 
 
+def _without(text: str, found: list[tuple[str, int, int]]) -> str:
+    """The text with each span replaced by its kind; what overlaps an earlier span joins it."""
+    parts, at = [], 0
+    for kind, start, end in found:
+        if start >= at:
+            parts += text[at:start], f"[{kind.upper()}]"
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets, such as [EMAIL].
 
@@ -230,19 +245,13 @@ def redact(docs: DataFrame) -> DataFrame:
     columns stay."""
 
     @F.arrow_udf("string")
-    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found in batches:
-            out = []
-            for text, spans_ in zip(texts.to_pylist(), found.to_pylist()):
-                parts, at = [], 0
-                for s in spans_ or ():
-                    if s["start"] >= at:
-                        parts += text[at : s["start"]], f"[{s['kind'].upper()}]"
-                    at = max(at, s["end"])
-                out.append("".join([*parts, text[at:]]) if at else text)
-            yield pa.array(out, pa.string())
-
-    new = docs.withColumn("text", cleaned.asNondeterministic()("text", spans("text")))
+    def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = batch.to_pylist()
+            found = spans_of([t or "" for t in texts])
+            yield pa.array([_without(t, f) if f else t for t, f in zip(texts, found)], pa.string())
+
+    new = docs.withColumn("text", cleaned.asNondeterministic()("text"))
     if "n_chars" in docs.columns:
         new = new.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return new
