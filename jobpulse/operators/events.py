@@ -127,7 +127,11 @@ def quarantine_events(tracking: DataFrame) -> DataFrame:
 
 
 def events_since(tracking: DataFrame, mark: str) -> DataFrame:
-    """Lake rows whose parsed ts is at or after the mark (inclusive), any action or job."""
+    """Lake rows whose parsed ts is at or after the mark (inclusive), any action or job.
+
+    Of a lake partitioned by event_date only the days from the mark on are read."""
+    if "event_date" in tracking.columns:
+        tracking = tracking.where(F.col("event_date") >= F.to_date(mark_literal(mark)))
     return (
         tracking.select(
             "create_time", "ts", "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id"

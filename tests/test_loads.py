@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
+from jobpulse.operators import events
 from jobpulse.operators import warehouse as wh
 from jobpulse.plans import etl
 from jobpulse.schemas import WAREHOUSE
@@ -126,6 +127,9 @@ def test_partitioned_lake_gives_same_load_and_prunes_days(spark):
     assert table(spark, flat) == table(spark, pruned)
     plan = etl.prune_lake(partitioned, "2024-03-19 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+    recent = events.events_since(partitioned, "2024-03-19 09:00:00")
+    assert "PartitionFilters: [isnotnull(event_date" in recent._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["create_time"] for r in recent.collect()) == ["c3", "c4", "c5"]
 
 
 def test_eventless_days_in_a_replaced_range_are_cleared(spark):
@@ -144,16 +148,16 @@ def test_repair_recomputes_only_grains_of_late_events(spark):
         return str(uuid.UUID(fields=(ticks & 0xFFFFFFFF, ticks >> 32 & 0xFFFF, ticks >> 48 | 0x1000, 128, 0, day * 100 + hour)))
 
     path = _warehouse(spark, [_old_row(17, 3, True), _old_row(17, 5, True)])  # the mark is 03-18 06:00
-    events = [
+    logged = [
         ev("2024-03-17 03:10:00", 9, "click", 2, 5, 7, 1, create_time=arrived(17, 4)),
         ev("2024-03-17 04:10:00", 1, "click", 2, 5, 10, 1, create_time=arrived(17, 5)),
         ev("2024-03-17 04:20:00", 1, "click", 3, 5, 10, 1, create_time=arrived(19, 5)),
     ]
     before = table(spark, path)
-    assert etl.repair_late_events(spark, tracking(spark, events), jobs(spark, JOBS), path)
+    assert etl.repair_late_events(spark, tracking(spark, logged), jobs(spark, JOBS), path)
     after = table(spark, path)
     added = [r for r in after if r not in before]
     assert all(r in after for r in before) and len(added) == 1
     assert added[0][0] == 1 and added[0][2] == 4 and 2 in added[0] and 5.0 in added[0]
-    etl.repair_late_events(spark, tracking(spark, events), jobs(spark, JOBS), path)
+    etl.repair_late_events(spark, tracking(spark, logged), jobs(spark, JOBS), path)
     assert table(spark, path) == after
