@@ -1,9 +1,10 @@
-"""Find license notices in texts by conditional compression.
+"""Find license notices in texts by wording and conditional compression.
 
-A block of text that repeats a license's wording compresses far better with that license as
-the dictionary. Blocks that mention licensing are compressed with each template; those that
-gain most are the candidates, and comparing the exact wording decides. Numbers and names that
-tell licenses apart must agree.
+A notice either names its license ("licensed under CC BY 4.0") or repeats the license's
+standard wording. Both are aligned within a sentence or line, so other words around them don't
+count, and pieces of one wording that follow each other make one notice. Numbers and names that
+tell licenses apart must agree. Among licenses that share a wording, the one whose text
+compresses the notice best, used as the dictionary, decides.
 """
 
 from __future__ import annotations
@@ -17,87 +18,235 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Notices by license id: the usual sentences by which works are licensed.
+_MIT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, '
+    "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+    "and/or other materials provided with the distribution. ",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission. ",
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, '
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE "
+    "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS "
+    "OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, "
+    "OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+)
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published by the Free Software "
+    "Foundation, either version {1} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT "
+    "ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details. "
+    "You should have received a copy of the GNU {0}General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+
+#: Standard wording by license id: the whole text of short licenses, the notice that longer ones prescribe.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction. Released under the MIT License. Licensed under the MIT license.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2. This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3. This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met. Released under the 3-Clause BSD License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work. Released under CC0 1.0 into the public domain.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.',
+    "MIT": _MIT,
+    "GPL-2.0": _GNU.format("", 2),
+    "GPL-3.0": _GNU.format("", 3),
+    "LGPL-3.0": _GNU.format("Lesser ", 3),
+    "AGPL-3.0": _GNU.format("Affero ", 3),
+    "BSD-3-Clause": "".join(_BSD),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "All-rights-reserved": "All rights reserved.",
 }
+#: License families: full name, pattern of the names in the words that ``_words`` leaves, and known versions.
+#: A name without a version stands for the family.
+FAMILIES = {
+    "Apache": ("Apache License", r"apache(?: software)?", ("2.0",)),
+    "MIT": ("MIT License", r"mit", ()),
+    "AGPL": ("GNU Affero General Public License", r"(?:gnu )?(?:affero (?:general )?public|agpl)", ("3.0",)),
+    "LGPL": ("GNU Lesser General Public License", r"(?:gnu )?(?:lesser (?:general )?public|lgpl)", ("3.0",)),
+    "GPL": ("GNU General Public License", r"(?:gnu (?:general )?public|general public|(?:gnu )?gpl)", ("2.0", "3.0")),
+    "BSD": ("3-Clause BSD License", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", ()),
+    "MPL": ("Mozilla Public License", r"(?:mozilla public|mpl)", ("2.0",)),
+    "CC0": ("CC0 Public Domain Dedication", r"(?:(?:creative commons )?cc 0|creative commons zero)", ("1.0",)),
+    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial License", r"(?:cc|creative commons) by nc", ("4.0",)),
+    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License", r"(?:cc|creative commons) by sa", ("4.0",)),
+    "CC-BY": ("Creative Commons Attribution License", r"(?:cc|creative commons) by(?! (?:sa|nc|nd)\b)", ("4.0",)),
+}
+_ALONE = {"BSD": "BSD-3-Clause"}
+_NAME = re.compile("(?:" + "|".join(f"(?P<{k.replace('-', '_')}>{p})" for k, (_, p, _) in FAMILIES.items()) + r")(?P<license> license)?(?: (?P<version>[0-9][0-9.]*)(?: license)?)?(?= |$)")
+#: What makes a name a grant: the words right before it.
+_GRANT = re.compile(r"(?:^| )(?P<verb>\w+ )?(?:under|licensed?|licenses)(?: either| both| dual)? $")
+_VERBS = frozenset("licensed released available distributed published provided offered shared issued dedicated".split())
 _SENTENCE_END = re.compile(r"[.!?](?=\s+[A-Z]|\s*$)")
 #: Words without which no template can match.
 _MENTION = re.compile(r"(?i)licen[sc]e|rights|copyright|permission|permitted|redistribut|public domain|\bcc0")
 _HINTS = ("licen", "right", "permi", "redistribut", "public domain", "cc0")
-_WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-#: Of a block's words, how many may differ from the template's wording.
+_WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
+#: Words that notices have or lack without a change of meaning.
+_FILLERS = frozenset("the a an v version terms conditions of and or international unported".split())
+_SAME = {
+    "licence": "license", "licenced": "licensed", "gplv": "gpl", "lgplv": "lgpl", "agplv": "agpl", "attribution": "by",
+    "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd",
+}
+_TELLING = frozenset("mit apache gnu lesser affero bsd mozilla cc sa nc nd".split())
+#: Of the aligned words, how many may differ from the wording.
 MAX_DIFFERENT = 0.2
-#: Best-compressing templates whose wording is compared.
-RANKED = 3
+#: Words in a row that begin and end an aligned stretch, and words that are a notice amid others.
+RUN, CLEAR = 3, 10
 NOTICES = "array<struct<license:string,start:int,end:int,saved:int,different:double>>"
 
 
+def _words(text: str) -> list[str]:
+    """Words and numbers in one spelling, without fillers: "GPLv3.0" and "GPL, version 3" agree."""
+    found = (_SAME.get(w, w) for w in _WORD.findall(text.lower().replace("share alike", "sharealike").replace("non-commercial", "noncommercial")))
+    return [w.removesuffix(".0") for w in found if w not in _FILLERS]
+
+
+@functools.lru_cache(maxsize=1)
+def _wordings() -> tuple[dict[str, list[str]], dict[tuple, set[str]]]:
+    """Each template's words, and which templates have each run of words."""
+    words, having = {k: _words(t) for k, t in TEMPLATES.items()}, {}
+    for name, ws in words.items():
+        for run in zip(*(ws[i:] for i in range(RUN))):
+            having.setdefault(run, set()).add(name)
+    return words, having
+
+
 @functools.lru_cache(maxsize=1)
 def _compressors() -> tuple:
     import zstandard as z
 
-    made = {k: z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(t.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT)) for k, t in TEMPLATES.items()}
+    texts = dict(TEMPLATES)
+    for family, (name, _, versions) in FAMILIES.items():
+        for license in (_ALONE.get(family, family), *(f"{family}-{v}" for v in versions)):
+            version = license.removeprefix(family).strip("-") if versions else ""
+            texts[license] = f"{texts.get(license, '')} This work is licensed under the {name}{version and f', version {version}'}. Released under {family.replace('-', ' ', 1)} {version}."
+    made = {k: z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(t.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT)) for k, t in texts.items()}
     return z.ZstdCompressor(level=3), made
 
 
-def _telling(words: list[str]) -> set[str]:
-    """Words that one license's notice has and another's lacks: versions and short names."""
-    return {w for w in words if any(c.isdigit() for c in w) or w in {"mit", "apache", "gnu", "lesser", "affero", "bsd", "mozilla", "cc", "by", "by-sa", "by-nc"}}
+def _saved(text: str, license: str) -> int:
+    """Bytes that the license's wording and name save as a dictionary."""
+    plain, made = _compressors()
+    data = text.lower().encode("utf-8", "replace")
+    return len(plain.compress(data)) - len(made[license].compress(data))
+
+
+def _named(words: list[str]) -> list[str]:
+    """Licenses that a sentence grants by name."""
+    text, found, granted = " ".join(words), [], -1
+    for m in _NAME.finditer(text):
+        if m.start() and text[m.start() - 1] != " ":
+            continue
+        family = next(k for k in FAMILIES if m[k.replace("-", "_")])
+        rest, grant = text[m.end() :], _GRANT.search(text[max(0, m.start() - 60) : m.start()])
+        whole = m.start() == 0 and rest in ("", f" {m.group()}", f" {family.lower()}") and (m["license"] or m["version"])
+        plain = m["license"] or m["version"] or not rest or grant and ((grant["verb"] or "").strip() in _VERBS or "licensed" in grant.group())
+        if not (grant and plain or m.start() == granted or whole or rest.startswith(" licensed") or family.startswith("CC") and m["version"]):
+            continue
+        granted, versions = m.end() + 1, FAMILIES[family][2]
+        if not m["version"] or not versions:
+            found.append(_ALONE.get(family, family))
+        else:
+            found += [f"{family}-{v}" for v in versions if v.removesuffix(".0") == m["version"]]
+    return list(dict.fromkeys(found))
+
+
+def _repeated(words: list[str]) -> dict[str, float]:
+    """Licenses whose wording a sentence or line repeats, and the share of aligned words that differ."""
+    wordings, having = _wordings()
+    found = {}
+    for name in set().union(*(having.get(run, ()) for run in zip(*(words[i:] for i in range(RUN))))):
+        runs = [m for m in SequenceMatcher(None, wordings[name], words, autojunk=False).get_matching_blocks() if m.size >= RUN]
+        if not runs:
+            continue
+        start, end = runs[0].b, runs[-1].b + runs[-1].size
+        different = 1 - sum(m.size for m in runs) / (end - start)
+        enough = end - start >= min(CLEAR, len(wordings[name]), (1 - MAX_DIFFERENT) * len(words))
+        telling = {w for w in words[start:end] if w[0].isdigit() or w in _TELLING}
+        if different <= MAX_DIFFERENT and enough and telling <= set(wordings[name]):
+            found[name] = different
+    return found
 
 
 @functools.lru_cache(maxsize=100_000)
-def recognize(block: str) -> tuple[str, int, float] | None:
-    """(license, bytes saved, share of different words) of a notice, or None."""
-    plain, compressors = _compressors()
-    data = block.lower().encode("utf-8", "replace")
-    alone = len(plain.compress(data))
-    saved = sorted(((alone - len(c.compress(data)), k) for k, c in compressors.items()), key=lambda s: (-s[0], s[1]))
-    words, found = _WORD.findall(block.lower()), []
-    for gain, name in saved[:RANKED]:
-        template = _WORD.findall(TEMPLATES[name].lower())
-        same = sum(m.size for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks())
-        different = 1 - same / max(1, len(words))
-        if gain > 0 and len(words) >= 3 and different <= MAX_DIFFERENT and _telling(words) <= set(template):
-            found.append((different, -gain, name))
-    return (min(found)[2], -min(found)[1], min(found)[0]) if found else None
+def recognize(block: str) -> tuple[tuple[str, ...], dict[str, float]]:
+    """Licenses that a sentence or line names, and those whose wording it repeats with the share of
+    different words."""
+    words = _words(block)
+    return tuple(_named(words)), _repeated(words)
+
+
+def _continues(text: str, start: int, a: int, b: int, license: str, repeated: dict[str, float]) -> bool:
+    """Whether text[a:b] goes on with the wording that text[start:a] repeats, and doesn't begin it
+    anew. The end of a wrapped line may be too short to be told without the words before it."""
+    wording, words = _wordings()[0][license], _words(text[a:b])
+    if len(words) >= RUN:
+        return license in repeated and words[: RUN + 1] != wording[: RUN + 1]
+    return f" {' '.join(_words(text[max(start, a - 100) : b])[-RUN - 1 :])} " in f" {' '.join(wording)} "
+
+
+def _sentences(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Sentences of a line, without white space around them."""
+    while start < end:
+        stop = _SENTENCE_END.search(text, start, end)
+        stop = stop.end() if stop else end
+        part = text[start:stop]
+        if part.strip():
+            yield start + len(part) - len(part.lstrip()), start + len(part.rstrip())
+        start = stop
 
 
 def notices_of(text: str) -> list[dict]:
-    """Notices in a text: sentences or lines that mention licensing and match a template."""
-    found, floor, lower = [], 0, text.lower()
+    """Notices in a text: sentences that name a license, and stretches that repeat its wording."""
+    found: list[dict] = []
+    floor, lower = 0, text.lower()
+
+    def add(license: str, start: int, end: int, different: float) -> None:
+        found.append({"license": license, "start": start, "end": end, "saved": _saved(text[start:end], license), "different": different})
+
     for mention in _MENTION.finditer(text) if any(h in lower for h in _HINTS) else ():
         if mention.start() < floor:
             continue
-        start = max(text.rfind("\n", floor, mention.start()) + 1, floor)
-        end = text.find("\n", mention.end())
-        floor = end = len(text) if end < 0 else end
-        line = text[start:end]
-        hit, at = recognize(line) if len(line) <= 2000 else None, 0
-        parts = [(0, len(line), hit)] if hit else []
-        while not hit and at < len(line):  # a notice within a line of other text
-            stop = _SENTENCE_END.search(line, at)
-            stop = stop.end() if stop else len(line)
-            sentence = line[at:stop]
-            if _MENTION.search(sentence) and (match := recognize(sentence.strip())):
-                parts.append((at + len(sentence) - len(sentence.lstrip()), stop, match))
-            at = stop
-        found += [{"license": m[0], "start": start + a, "end": start + b, "saved": m[1], "different": m[2]} for a, b, m in parts]
+        at = max(text.rfind("\n", floor, mention.start()) + 1, floor)
+        piece = None  # the wording being repeated: start, end, differences by license
+        while at < len(text):
+            end = text.find("\n", at)
+            end = len(text) if end < 0 else end
+            for a, b in _sentences(text, at, end):
+                named, repeated = recognize(text[a:b])
+                both = {k: max(d, repeated.get(k, 0)) for k, d in piece[2].items() if _continues(text, piece[0], a, b, k, repeated)} if piece else {}
+                if both:
+                    piece = (piece[0], b, both)
+                    continue
+                if piece:
+                    add(*_best(text, *piece))
+                    piece = None
+                if repeated and all(any(r.startswith(n) for r in repeated) for n in named):
+                    piece = (a, b, repeated)
+                else:
+                    for license in named:
+                        add(license, a, b, 0.0)
+            floor = at = end + 1
+            if not piece:
+                break
+        if piece:
+            add(*_best(text, *piece))
     return found
 
 
+def _best(text: str, start: int, end: int, different: dict[str, float]) -> tuple[str, int, int, float]:
+    """The license that a repeated wording belongs to. Of equal ones, the shortest has least left over."""
+    name = min(different, key=lambda k: (different[k], -_saved(text[start:end], k), len(TEMPLATES[k]), k))
+    return name, start, end, different[name]
+
+
 def notices(text: Column | str) -> Column:
     """License notices of a text: license, start and end (code points), bytes that the template
     saves, and the share of words that differ. Null and empty texts have none."""

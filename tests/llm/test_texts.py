@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -104,6 +105,22 @@ def test_license_wording_decides(text, license):
     assert [n["license"] for n in found] == ([license] if license else [])
 
 
+@pytest.mark.parametrize("text, license", [
+    ("This project is licensed under the MIT License.", "MIT"), ("This project is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("This article by Jane Doe is licensed under CC BY 4.0.", "CC-BY-4.0"), ("He studied under MIT professors, who have rights.", None),
+])
+def test_words_around_a_license_name_do_not_count(text, license):
+    assert [n["license"] for n in licenses.notices_of(text)] == ([license] if license else [])
+
+
+@pytest.mark.parametrize("license", ["MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0"])
+@pytest.mark.parametrize("width", [70, 5000])
+def test_standard_wording_is_one_notice_however_wrapped(license, width):
+    wording = textwrap.fill(licenses.TEMPLATES[license], width)
+    found = licenses.notices_of(f"Copyright 2020 Jane Doe\n\n{wording}\n\nOther words follow here.")
+    assert [(n["license"], n["start"], n["end"]) for n in found] == [(license, 25, 25 + len(wording))]
+
+
 def test_merkle_edits_and_successors(spark):
     rows = [(1, "one two\nthree four\nfive six"), (5, "a b c d e f\ng h i"), (3, None), (9, "x" * 3000), (5, "a b c d e f\ng h i")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("part", F.lit("clash"))
