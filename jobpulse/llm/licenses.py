@@ -84,9 +84,14 @@ _NAME = re.compile("(?:" + "|".join(f"(?P<{k.replace('-', '_')}>{p})" for k, (_,
 _GRANT = re.compile(r"(?:^| )(?P<verb>\w+ )?(?:under|licensed?|licenses)(?: either| both| dual)? $")
 _VERBS = frozenset("licensed released available distributed published provided offered shared issued dedicated".split())
 _SENTENCE_END = re.compile(r"[.!?](?=\s+[A-Z]|\s*$)")
-#: Words without which no template can match.
-_MENTION = re.compile(r"(?i)licen[sc]e|rights|copyright|permission|permitted|redistribut|public domain|\bcc0")
-_HINTS = ("licen", "right", "permi", "redistribut", "public domain", "cc0")
+#: Short names of the families. "mit" is also a German word, so it counts in capitals or after "under".
+_SHORT = sorted({k.split("-")[0].lower() for k in FAMILIES})
+_OTHERS = "|".join(k for k in _SHORT if k != "mit")
+#: Words without which neither a name nor a wording can match.
+_MENTION = re.compile(
+    rf"(?i:licen[sc]e|rights|copyright|permission|permitted|redistribut|public domain|creative ?commons|\b(?:{_OTHERS})(?![^\W\d_uv])|\bunder\s+(?:\w+\s+){{0,4}}mit\b)|\bMIT\b"
+)
+_HINTS = ("licen", "right", "permi", "redistribut", "public domain", "commons", "under", *(k for k in _SHORT if k != "mit"))
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
 #: Words that notices have or lack without a change of meaning.
 _FILLERS = frozenset("the a an v version terms conditions of and or international unported".split())
@@ -211,7 +216,7 @@ def notices_of(text: str) -> list[dict]:
     def add(license: str, start: int, end: int, different: float) -> None:
         found.append({"license": license, "start": start, "end": end, "saved": _saved(text[start:end], license), "different": different})
 
-    for mention in _MENTION.finditer(text) if any(h in lower for h in _HINTS) else ():
+    for mention in _MENTION.finditer(text) if "MIT" in text or any(h in lower for h in _HINTS) else ():
         if mention.start() < floor:
             continue
         at = max(text.rfind("\n", floor, mention.start()) + 1, floor)

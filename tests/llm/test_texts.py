@@ -113,6 +113,15 @@ def test_words_around_a_license_name_do_not_count(text, license):
     assert [n["license"] for n in licenses.notices_of(text)] == ([license] if license else [])
 
 
+@pytest.mark.parametrize("text, license", [
+    ("Available under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Released under CC BY 4.0.", "CC-BY-4.0"), ("Released under MIT.", "MIT"), ("released under mit", "MIT"),
+    ("Available under GPLv3.", "GPL-3.0"), ("Published under the 3-clause BSD terms.", "BSD-3-Clause"), ("Distributed under MPL 2.0.", "MPL-2.0"),
+    ("Photo: Jane Doe, CC BY 4.0", "CC-BY-4.0"), ("Wir kommen mit.", None),
+])
+def test_short_names_alone_make_a_notice(text, license):
+    assert [n["license"] for n in licenses.notices_of(f"Words before.\n{text}\nWords after.")] == ([license] if license else [])
+
+
 @pytest.mark.parametrize("license", ["MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0"])
 @pytest.mark.parametrize("width", [70, 5000])
 def test_standard_wording_is_one_notice_however_wrapped(license, width):
