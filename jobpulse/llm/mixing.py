@@ -8,6 +8,8 @@ schedule turns that demand into a training position between 0 and 1.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,23 +59,23 @@ def _position(demand_share: Column, tilt: Column) -> Column:
     return F.when(tilt == 0, demand_share).otherwise((F.sqrt(b * b + 4 * tilt * demand_share) - b) / (2 * tilt))
 
 
-def training_plan(docs: DataFrame) -> DataFrame:
+def training_plan(docs: DataFrame, *carried: str) -> DataFrame:
     """Which documents a mix takes, how many words of each, and when.
 
-    Takes ``doc_id``, ``text`` and ``source`` (others are ignored); returns doc_id, source,
-    size, source_size, target, taken and positions (one per pass over the document, ascending),
-    range-sorted by first position with documents that are not taken last. A source's
+    Takes ``doc_id``, ``text`` and ``source`` (others are ignored, except for those ``carried``
+    along); returns doc_id, source, size, source_size, target, taken and positions (one per pass
+    over the document, ascending), range-sorted by first position with documents that are not taken last. A source's
     taken words sum to its rounded target. Null texts have size 0 and are never taken; null
     is a source of its own. Repeated rows count each. An empty table gives an empty plan."""
     work = Workspace(docs.sparkSession, "mixing")
-    sized = work.save(docs.select("doc_id", "source", words("text").alias("size"), F.xxhash64("doc_id").alias("place")))
+    sized = work.save(docs.select("doc_id", "source", words("text").alias("size"), F.xxhash64("doc_id").alias("place"), *carried))
     targets = work.save(_source_targets(sized))
     queued = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
     queued = queued.withColumn("section", F.pmod("place", F.lit(SECTIONS)))
     sections = queued.groupBy("source_no", "section").agg(F.sum("size").alias("section_size"))
     before = Window.partitionBy("source_no").orderBy("section")
     sections = work.save(sections.select("source_no", "section", (F.sum("section_size").over(before) - F.col("section_size")).alias("offset")))
-    within = Window.partitionBy("source_no", "section").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source_no", "section").orderBy("place", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("offset") + F.sum("size").over(within) - F.col("size")
     passes = F.floor(F.col("demand") / F.col("source_size"))
     partial = F.greatest(F.lit(0), F.least(F.col("size"), F.col("demand") - F.col("passes") * F.col("source_size") - F.col("start")))
@@ -90,15 +92,30 @@ def training_plan(docs: DataFrame) -> DataFrame:
         .withColumn("passes", F.when(F.col("source_size") > 0, passes).otherwise(0))
         .withColumn("taken", F.col("passes") * F.col("size") + partial)
         .withColumn("positions", F.filter(turns, lambda t: t.isNotNull()))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions", *carried)
         .orderBy(F.expr("get(positions, 0)").asc_nulls_last(), "doc_id")
     )
 
 
+def _content(docs: DataFrame) -> Column:
+    """128 bits that tell rows of different content apart. Maps and variants count as their JSON."""
+    parts = [
+        F.to_json(F.struct(docs[f"`{f.name}`"])) if re.search("map<|variant", f.dataType.simpleString()) else docs[f"`{f.name}`"]
+        for f in docs.schema.fields
+    ]
+    # Hashes skip nulls, so which columns are null counts too.
+    nulls = F.concat(*(F.isnull(p).cast("int").cast("string") for p in parts))
+    return F.struct(F.xxhash64(nulls, *parts).alias("a"), F.xxhash64(F.lit("b"), *reversed(parts), nulls).alias("b"))
+
+
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus in training order: each document as often as it is taken, to the
-    nearest whole number of passes, with the columns of ``docs``."""
-    plan = training_plan(docs).select(F.col("doc_id").alias("planned_id"), "size", "taken", "positions").dropDuplicates(["planned_id"])
+    """The mixed corpus in training order: each row as often as it is taken, to the nearest
+    whole number of passes, with the columns of ``docs``.
+
+    Rows find their turns by their whole content, so missing and repeated doc_ids do no harm.
+    Of rows that are equal in every column, one stands for all and takes the turns of each."""
+    rows = docs.select(_content(docs).alias("content"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
+    planned = rows.select("content", "row.doc_id", "row.text", "row.source")
     turns = F.explode(F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).alias("position")
-    plan = plan.where("taken > 0").select("planned_id", turns)
-    return docs.join(plan, docs.doc_id.eqNullSafe(plan.planned_id)).orderBy("position").select(docs.columns)
+    plan = training_plan(planned, "content").where("taken > 0").select("content", turns)
+    return rows.dropDuplicates(["content"]).join(plan, "content").orderBy("position").select("row.*")

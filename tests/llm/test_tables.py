@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,21 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     assert mixing.mix(docs).columns == docs.columns and mixing.training_plan(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_each_row_by_itself_without_distinct_ids(spark):
+    draw = random.Random(6)
+    rows = [(draw.choice([None, 7]), f"{i} " + "w " * draw.randint(5, 9), draw.choice("aab"), {"i": i}) for i in range(300)]
+    rows += [(None, "the same row", "c", None)] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra map<string,int>")
+    target = {r["source"]: (r["target"], r["source_size"]) for r in mixing.training_plan(docs).collect()}
+    mixed = mixing.mix(docs)
+    got, words, copies = Counter(r["text"] for r in mixed.collect()), Counter(), Counter(r[1] for r in rows)
+    for text, source in {(r[1], r[2]) for r in rows}:
+        passes = int(target[source][0] / target[source][1])
+        assert passes * copies[text] <= got[text] <= (passes + 1) * copies[text]
+        words[source] += got[text] * len(text.split())
+    assert mixed.columns == docs.columns and all(abs(words[s] - t) <= 10 for s, (t, _) in target.items())
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow")]
 
 
