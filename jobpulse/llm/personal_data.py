@@ -1,10 +1,9 @@
 """Personal data in texts: exact patterns, and a sequence model for what has no fixed form.
 
 E-mail addresses, IP addresses, card numbers and international phone numbers follow exact
-rules. National phone numbers, social security numbers and birth dates are recognized from
-token shapes and the words before them, by a conditional random field trained on the small
-table below. Such an entity consists of tokens with digits and of brackets only, so the model
-is decoded over the stretches around digits; everything else is outside by definition.
+rules. National phone numbers, social security numbers, birth dates, names of persons and street
+addresses are recognized from token shapes and the words around them, by a conditional random
+field trained on the small table below. It labels every token of a text.
 """
 
 from __future__ import annotations
@@ -12,16 +11,17 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm import crf
+from jobpulse.llm import crf, licenses
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-MODEL_KINDS = ("national_phone", "social_security", "birth_date")
+MODEL_KINDS = ("national_phone", "social_security", "birth_date", "person", "address")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 #: Labelled sentences, all invented: [kind text] marks an entity.
@@ -44,6 +44,10 @@ his SSN is [social_security 457-55-5462] .
 tax form with [social_security 987-65-4320] on it
 born [birth_date 12/03/1981] in Lyon
 born on [birth_date 1975-08-21] in Kiel
+SSN [social_security 219-09-9998] , born on [birth_date 1971-05-06] .
+she was born on [birth_date 1988-10-11] .
+born on [birth_date 1964-12-30] , two children
+born [birth_date 1993-04-17]
 date of birth : [birth_date 04.11.1990]
 birth date [birth_date 1968-02-09] and name
 DOB [birth_date 07/19/1959] , married
@@ -76,8 +80,76 @@ plain words and nothing else here
 ( see figure 12 ) for more
 add 3 ( three ) eggs and 250 g sugar
 +1 (974) 555-3436 and +44 20 7946 0958 are complete
+born [birth_date 4 March 1981] in Lyon
+she was born on [birth_date 12 July 1975] in Kiel
+born on [birth_date March 4 , 1981] , the second child
+he was born on [birth_date October 21 , 1969] .
+date of birth : [birth_date 3 January 1990]
+DOB : [birth_date 17 Sep 1988] , single
+born [birth_date 1st of May 1962] near Rome
+born on the [birth_date 22nd of November 1957] .
+date of birth [birth_date February 9 , 1994]
+born in [birth_date August 1971] , he moved north
+born [birth_date 30 June 2001] and [birth_date 5 April 2003]
+born [birth_date 8 December 1949]
+the meeting on 4 March 2021 was short
+on July 12 , 2019 we met again
+updated 3 January 2020 by the team
+the war began in August 1914 and ended on 11 November 1918
+in May 2003 the shop opened
+my name is [person Jane Doe] and I write
+my name is [person Tom Miller] .
+My name is [person Oliver Grant] and I live here
+contact [person Nina Fox] .
+Contact [person Henry Cole] . The shop is open
+Contact [person Sarah Young] at the office
+My name is [person Anna]
+his name is [person Peter Brown] , he said
+name : [person Maria Lopez]
+Name : [person John Q. Smith]
+full name : [person Erik Olsen] , age 41
+Mr. [person Smith] called
+Mr. [person John Carter] and Mrs. [person Helen Carter]
+Ms. [person Lee] is out
+Dr. [person Alice Weber] will see you
+Dear [person Susan] , thank you
+Dear Mr. [person Jones] ,
+regards , [person Paul Meyer]
+signed by [person Laura Rossi] on Monday
+contact [person David Klein] for details
+I am [person Karen White] from sales
+written by [person Mark Evans]
+she lives at [address 12 Baker Street] in London
+he lives at [address 48 Old Mill Road] , Leeds
+address : [address 7 Elm Avenue] , Springfield
+Address : [address 1600 Lincoln Blvd]
+ship to [address 221 North Park Lane] today
+send it to [address 5 High St] please
+we moved to [address 93 Queen Street] last year
+office at [address 350 Fifth Avenue] , New York
+home address [address 18 Maple Drive]
+[person Jane Doe] , [address 4 Oak Road]
+the name of the file is Report
+name : value and key : Value
+the Street was empty and the Road was long
+My dear friend , The house is New and Old
+Dear all , please read This First
+contact us for More details
+written by hand In The Old Style
+I am Very Happy about It
+The Quick Brown Fox Jumps Over It
+Read More About Our New Products
+In the beginning , The Company sold Boats
+He said : No . She left . They came
+Great Britain and New York are far away
+A word . Another Word , And More . Then it ends .
+12 Monkeys and 7 Samurai are films
+The 12 Apostles and 50 States
+Licensed under the Apache License , Version 2.0 .
+All rights reserved . Released under the MIT License .
 """
 
+MONTHS = "January February March April May June July August September October November December".split()
 _DIGITS = re.compile(r"[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -135,76 +207,77 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 @functools.lru_cache(maxsize=1)
 def model() -> crf.Model:
-    """The model trained on the labelled sentences (about a second, the same every time)."""
+    """The model trained on the labelled sentences (about 15 seconds, the same every time)."""
     sentences = []
-    for line in LABELLED.strip().splitlines():
+    dates = [line for m in MONTHS for line in (f"born [birth_date 14 {m} 1977] in Oslo", f"born on [birth_date {m} 14 , 1977] , she", f"on 14 {m} 2020 and {m} 5 , 2021 .")]
+    for line in [*LABELLED.strip().splitlines(), *dates]:
         tokens, labels = [], []
         for kind, inside, outside in re.findall(r"\[(\w+) ([^\]]+)\]|([^\[]+)", line):
             found = crf.TOKEN.findall(inside or outside)
             tokens += found
             labels += [f"{kind}:{'rest' if i else 'first'}" if kind else "outside" for i in range(len(found))]
-        sentences.append((tokens, labels))
+        sentences.append((["", *tokens, ""], ["outside", *labels, "outside"]))
+    for license in ("MIT", "GPL-3.0"):  # prose without personal data, also in capitals, tables, long words and short sentences
+        prose = licenses.TEMPLATES[license]
+        joined, short = re.sub(r"(\w+) (\w+)", r"\1\2", prose), ". ".join(w.capitalize() for w in re.split(r"(?<=\w{5}) ", prose))
+        for text in (prose, prose.upper().replace(" ", "!! "), prose.title().replace(" ", " | "), joined, short):
+            tokens = crf.TOKEN.findall(text)
+            parts = [tokens[i : i + 14] for i in range(0, len(tokens), 14)]
+            sentences += [(["", *part, ""], ["outside"] * (len(part) + 2)) for part in parts]
     return crf.train(sentences)
 
 
-_SPACE = re.compile(r"\s")
-_NEXT_WITH_DIGIT = re.compile(r"\s+[^\s0-9]*[0-9]")
-#: Tokens decoded in one batch; a longer stretch is decoded alone.
-BATCH_TOKENS = 20_000
+@functools.lru_cache(maxsize=1)
+def _reader() -> crf.Reader:
+    return crf.Reader(model())
+
+
+#: Characters of texts that are labelled together; a longer text is labelled alone.
+BATCH_CHARS = 500_000
+
+
+def _label(texts: list[str], reader: crf.Reader) -> Iterator[list[tuple[str, int, int]]]:
+    """What the sequence model finds in each of some texts, which it reads as one run."""
+    gap, numbers, starts, size = [reader.number("")] * 2, [], [], 0
+    for text in texts:
+        starts.append(size + 2)
+        numbers.append(np.fromiter(chain(gap, map(reader.number, map(re.Match.group, crf.TOKEN.finditer(text)))), np.int32))
+        size += len(numbers[-1])
+    found = reader.entities(np.concatenate([*numbers, np.array(gap, np.int32)]))
+    k = 0
+    for text, start, own in zip(texts, starts, numbers):
+        labels = {}
+        while k < len(found) and found[k][0] < start + len(own) - 2:
+            labels[found[k][0] - start] = reader.model.labels[found[k][1]]
+            k += 1
+        spans, last = [], -2
+        for i, m in enumerate(crf.TOKEN.finditer(text)) if labels else ():
+            if i in labels:
+                kind, _, place = labels[i].partition(":")
+                if place == "rest" and last == i - 1 and spans[-1][0] == kind:
+                    spans[-1] = (kind, spans[-1][1], m.end())
+                else:
+                    spans.append((kind, *m.span()))
+                last = i
+        yield [s for s in spans if s[0] == "person" or _DIGITS.search(text, s[1], s[2])]
+
+
+def model_spans(texts: list[str], reader: crf.Reader | None = None) -> list[list[tuple[str, int, int]]]:
+    """(kind, start, end) of what the sequence model finds in each text, in order."""
+    found, start, size = [], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= BATCH_CHARS or i == len(texts) - 1:
+            found += _label(texts[start : i + 1], reader or _reader())
+            start, size = i + 1, 0
+    return found
 
 
-def _stretches(text: str) -> Iterator[tuple[list[str], list[tuple[int, int]], list[bool]]]:
-    """Tokens, offsets and which may belong to an entity, for each run of words with digits
-    and the neighbours that the features look at (up to 40 characters away)."""
-    end, found = 0, _DIGITS.search(text)
-    while found:
-        start, floor = found.start(), end
-        while start > floor and not text[start - 1].isspace():
-            start -= 1
-        end = found.end()
-        while True:
-            gap = _SPACE.search(text, end)
-            end = gap.start() if gap else len(text)
-            more = _NEXT_WITH_DIGIT.match(text, end)
-            if not more:
-                break
-            end = more.end()
-        before = list(crf.TOKEN.finditer(text, max(0, start - 40), start))[-2:]
-        inside = list(crf.TOKEN.finditer(text, start, end))
-        after = list(crf.TOKEN.finditer(text, end, end + 40))[:1]
-        tokens = [m.group() for m in (*before, *inside, *after)]
-        free = [len(before) <= i < len(before) + len(inside) and (t in "()" or _DIGITS.search(t) is not None) for i, t in enumerate(tokens)]
-        yield tokens, [m.span() for m in (*before, *inside, *after)], free
-        found = _DIGITS.search(text, end)
-
-
-def model_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
-    """(kind, start, end) of what the sequence model finds in each text, in order."""
-    fitted = model()
-    work = sorted(((k, *s) for k, text in enumerate(texts) for s in _stretches(text)), key=lambda s: len(s[1]))
-    found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    while work:
-        longest = len(work[-1][1])
-        part = [work.pop() for _ in range(min(len(work), max(1, BATCH_TOKENS // longest)))]
-        rows = np.full((len(part), longest, len(crf.features([""], 0))), len(fitted.known))
-        free = np.zeros((len(part), longest), bool)
-        for i, (_, tokens, _, may) in enumerate(part):
-            rows[i, : len(tokens)], free[i, : len(tokens)] = fitted.rows(tokens), may
-        for (k, tokens, at, _), path in zip(part, fitted.decode(rows, np.array([len(p[1]) for p in part]), free)):
-            for i, label in enumerate(path[: len(tokens)]):
-                kind, _, place = fitted.labels[label].partition(":")
-                if place == "rest" and i and path[i - 1] and found[k] and found[k][-1][0] == kind:
-                    found[k][-1] = (kind, found[k][-1][1], at[i][1])
-                elif label:
-                    found[k].append((kind, *at[i]))
-    return [sorted(f, key=lambda s: s[1]) for f in found]
-
-
-def spans_of(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+def spans_of(texts: list[str], reader: crf.Reader | None = None) -> list[list[tuple[str, int, int]]]:
     """(kind, start, end) of all personal data in each text, by start, then kind."""
     order = {k: i for i, k in enumerate((*BASE_KINDS, *MODEL_KINDS))}
     out = []
-    for text, added in zip(texts, model_spans(texts)):
+    for text, added in zip(texts, model_spans(texts, reader)):
         found = base_spans(text)
         clear = [s for s in added if not any(a < s[2] and s[1] < b for _, a, b in found)] if found else added
         out.append(sorted(found + clear, key=lambda s: (s[1], order[s[0]])))
@@ -217,11 +290,13 @@ def spans(text: Column | str) -> Column:
     Offsets count code points, ends are exclusive. Base kinds may overlap each other; what
     the model finds is added only where no base span lies. Null and empty texts have none."""
 
+    fitted = model()  # trained here once, not by every worker
+
     @F.arrow_udf(SPANS)
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+        kind, reader = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]), crf.Reader(fitted)
         for batch in batches:
-            found = spans_of([t or "" for t in batch.to_pylist()])
+            found = spans_of([t or "" for t in batch.to_pylist()], reader)
             yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in found], pa.list_(kind))
 
     return of.asNondeterministic()(text)
@@ -244,11 +319,14 @@ def redact(docs: DataFrame) -> DataFrame:
     nulls included; a column ``n_chars``, if there is one, follows the new text. All rows and
     columns stay."""
 
+    fitted = model()
+
     @F.arrow_udf("string")
     def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = crf.Reader(fitted)
         for batch in batches:
             texts = batch.to_pylist()
-            found = spans_of([t or "" for t in texts])
+            found = spans_of([t or "" for t in texts], reader)
             yield pa.array([_without(t, f) if f else t for t, f in zip(texts, found)], pa.string())
 
     new = docs.withColumn("text", cleaned.asNondeterministic()("text"))

@@ -64,6 +64,15 @@ def test_model_finds_national_forms_and_leaves_other_numbers():
     assert found("version 3.0 of 2024-01-02 (see 5), token 9b0b3c6a43eb78aa") == []
 
 
+def test_model_finds_written_dates_names_and_addresses():
+    """The persons and addresses are made up for the test."""
+    found = lambda t: [(k, t[a:b]) for k, a, b in personal_data.model_spans([t])[0]]
+    assert found("He was born 4 March 1981 in Paris.") == [("birth_date", "4 March 1981")]
+    assert found("Dear Mrs. Novak, thank you.") == [("person", "Novak")]
+    assert found("She lives at 27 Cedar Street in Boston.") == [("address", "27 Cedar Street")]
+    assert found("The report of 4 May 2020 was short.") == []
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "mail ann@example.com now", 24, 5), (1, None, None, 6), (2, "", 0, 7)], "doc_id long, text string, n_chars long, spans int")
     out = sorted(map(tuple, personal_data.redact(docs).collect()), key=str)
