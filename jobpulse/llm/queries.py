@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobpulse import config
-from jobpulse.llm import licenses, merkle, mixing, personal_data, simhash, tokens, toxicity, urls, vectors, warc
+from jobpulse.llm import clusters, licenses, merkle, mixing, personal_data, simhash, tokens, toxicity, urls, vectors, warc
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -96,6 +96,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.top_k(all_vectors, all_vectors.where("vec_id % 100 = 0"), 10)
 
 
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and distance after five rounds of exact k-means, with its cluster's totals."""
+    usable = _table(spark, folder, "embeddings").select("vec_id", vectors.quantized("embedding", 256).alias("v"))
+    members, centroids = clusters.k_means(usable, width=64)
+    totals = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row per cluster
+    totals = totals.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    about = totals.join(centroids.select("cluster", digest), "cluster")
+    return members.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the web archives written from the pages hold of each page."""
     archives = warc.write_archives(_table(spark, folder, "pages"), config.new_run_dir(spark, "archives"))
