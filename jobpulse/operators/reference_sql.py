@@ -333,3 +333,59 @@ SELECT publisher_id, CAST(date_trunc('week', dates) AS DATE) AS week_start,
        sum(coalesce(conversion, 0)) / nullif(sum(coalesce(clicks, 0)), 0) AS conversion_rate
 FROM ({COMPACT_WAREHOUSE.strip().rstrip(";")}) GROUP BY ALL
 """
+
+VISITOR_SESSIONS = f"""WITH {_PARSED},
+seen AS (
+  SELECT *, event_time - lag(event_time) OVER (PARTITION BY id ORDER BY event_time) > INTERVAL 30 MINUTE AS apart
+  FROM parsed WHERE id IS NOT NULL AND event_time IS NOT NULL
+),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY id ORDER BY event_time) AS visit FROM seen
+)
+SELECT id AS visitor_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
+       count(DISTINCT job_id) AS jobs, count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       count(*) FILTER (WHERE custom_track = 'conversion') AS conversions
+FROM visits GROUP BY id, visit"""
+
+CONVERSION_ATTRIBUTION = f"""WITH {_COUNTED_RAW},
+ranked AS (
+  SELECT v.create_time, v.event_time, v.job_id, coalesce(v.publisher_id, 0) AS publisher_id,
+         c.create_time AS click_create_time, c.event_time AS click_time, coalesce(c.publisher_id, 0) AS click_publisher_id,
+         row_number() OVER (PARTITION BY v.create_time ORDER BY c.event_time DESC NULLS LAST, c.create_time DESC) AS place
+  FROM counted_raw v LEFT JOIN counted_raw c
+    ON c.custom_track = 'click' AND c.id = v.id AND c.job_id = v.job_id
+    AND c.event_time BETWEEN v.event_time - INTERVAL 30 DAY AND v.event_time
+  WHERE v.custom_track = 'conversion'
+)
+SELECT create_time, event_time, job_id, publisher_id, click_create_time,
+       CASE WHEN click_create_time IS NOT NULL THEN click_publisher_id END AS click_publisher_id,
+       (epoch_us(event_time) - epoch_us(click_time)) / 1e6 AS seconds_since_click
+FROM ranked WHERE place = 1"""
+
+# Every hour of the period for every job, so hours without events are there to be judged.
+JOB_HOURLY_ANOMALIES = f"""WITH {_FUNNEL},
+period AS (SELECT * FROM funnel WHERE dates BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'),
+jobs AS (SELECT job_id, min(dates) AS since FROM period GROUP BY job_id),
+calendar AS (
+  SELECT job_id, since, CAST(day AS DATE) AS dates, CAST(hour AS INTEGER) AS hours
+  FROM jobs, generate_series(DATE '2024-03-01', DATE '2024-04-30', INTERVAL 1 DAY) AS days(day), range(24) AS clock(hour)
+  WHERE day >= since
+),
+filled AS (
+  SELECT job_id, since, dates, hours, coalesce(sum(clicks), 0) AS clicks, coalesce(sum(spend_hour), 0) AS spend
+  FROM calendar LEFT JOIN period USING (job_id, dates, hours) GROUP BY ALL
+),
+banded AS (
+  SELECT *, avg(clicks) OVER week AS expected_clicks, 3 * stddev_pop(clicks) OVER week AS click_band,
+         avg(spend) OVER week AS expected_spend, 3 * stddev_pop(spend) OVER week AS spend_band
+  FROM filled WINDOW week AS (PARTITION BY job_id, hours ORDER BY dates ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+),
+flagged AS (
+  SELECT *, CASE WHEN abs(clicks - expected_clicks) > greatest(5, click_band) + 1e-9
+              THEN CASE WHEN clicks > expected_clicks THEN 'high' ELSE 'low' END END AS clicks_flag,
+         CASE WHEN abs(spend - expected_spend) > greatest(5, spend_band) + 1e-9
+              THEN CASE WHEN spend > expected_spend THEN 'high' ELSE 'low' END END AS spend_flag
+  FROM banded WHERE dates - 7 >= since
+)
+SELECT job_id, dates, hours, CAST(clicks AS BIGINT), expected_clicks, clicks_flag, CAST(spend AS DOUBLE), expected_spend, spend_flag
+FROM flagged WHERE clicks_flag IS NOT NULL OR spend_flag IS NOT NULL"""

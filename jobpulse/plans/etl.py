@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
-from jobpulse.functions.timeparse import DEFAULT_MARK, mark_literal
+from jobpulse.functions.timeparse import DEFAULT_MARK, arrival_time, mark_literal
 from jobpulse.operators import events as ev
-from jobpulse.operators import funnel, quality
+from jobpulse.operators import funnel, messages, quality
 from jobpulse.operators import warehouse as wh
-from jobpulse.schemas import GRAIN
+from jobpulse.schemas import EVENT_FIELDS, GRAIN
 from jobpulse.sources import tables
 
 
@@ -230,6 +230,35 @@ def repair_late_events(spark: SparkSession, tracking: DataFrame, jobs: DataFrame
         return True
 
 
+def events_of_all_sources(tracking: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every event that the lake, the raw-event topic or the tracker logs still have, once.
+
+    The lake's row counts first, then the topic's latest record, then the first log line. Only what the
+    lake lacks is added to it, and only its rows that arrived in the same period are compared."""
+    names = [f.name for f in EVENT_FIELDS.fields]
+    fields = F.struct(*names[1:])
+    topic = messages.decode_messages(records, keep=("timestamp",)).where("accepted")
+    logged = messages.parse_log_lines(lines).where("status = 'ok'")
+    kept = topic.select("create_time", fields.alias("event"), F.struct("timestamp", "partition", "offset").alias("record")).unionByName(
+        logged.select("create_time", fields.alias("event"), F.struct("path", "line_no").alias("line")), allowMissingColumns=True
+    )
+    best = kept.groupBy("create_time").agg(F.max_by("event", "record").alias("record"), F.min_by("event", "line").alias("line"))
+    best = best.select("create_time", F.coalesce("record", "line").alias("event")).select("create_time", "event.*").checkpoint()
+    arrived = arrival_time("create_time")
+    period = best.agg(*(F.unix_micros(of(arrived)) for of in (F.min, F.max))).first()
+    known = tracking.select("create_time")
+    if None not in period:
+        known = known.where(F.coalesce(F.unix_micros(arrived).between(*period), F.lit(True)))
+    return tracking.select(*names).unionByName(best.join(known, "create_time", "left_anti"))
+
+
+def rebuild_from_sources(
+    tracking: DataFrame, records: DataFrame, lines: DataFrame, jobs: DataFrame, warehouse_path: str
+) -> None:
+    """Write the hourly fact anew from everything that was kept, to a new table partitioned by ``dates``."""
+    write_job_hourly(build_job_hourly(events_of_all_sources(tracking, records, lines), jobs, with_latest=True), warehouse_path)
+
+
 __all__ = [
     "DEFAULT_MARK",
     "backfill_range",
@@ -238,6 +267,7 @@ __all__ = [
     "incremental_append",
     "incremental_load",
     "mark_literal",
+    "rebuild_from_sources",
     "repair_late_events",
     "single_writer",
     "write_job_hourly",

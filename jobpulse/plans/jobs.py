@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir, use_job_settings
 from jobpulse.operators import events as ev
-from jobpulse.operators import funnel, messages, quality, reports
+from jobpulse.operators import funnel, messages, quality, reports, visitors
 from jobpulse.operators import warehouse as wh
 from jobpulse.plans import etl
 from jobpulse.sources import lake, tables
@@ -279,6 +279,33 @@ def approx_job_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.approx_job_reach(ev.counted_events(_tracking(spark, base_dir), extra=["id"]))
 
 
+def visitor_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each visitor's visits: how long they browsed, how many jobs they opened, whether they converted."""
+    use_job_settings(spark)
+    return visitors.visitor_sessions(_tracking(spark, base_dir), gap_minutes)
+
+
+def conversion_attribution(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Each conversion credited to the publisher whose click last brought the visitor to the job."""
+    use_job_settings(spark)
+    return visitors.conversion_attribution(ev.counted_events(_tracking(spark, base_dir), extra=["id"]), days)
+
+
+def job_hourly_anomalies(spark: SparkSession, base_dir: str, first: str = "2024-03-01", last: str = "2024-04-30") -> DataFrame:
+    """Hours in which a job's clicks or spend are far from the same hour of the week before."""
+    use_job_settings(spark)
+    return quality.job_hourly_anomalies(ev.counted_events(_tracking(spark, base_dir)), first, last)
+
+
+def rebuild_from_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the hourly fact from lake, topic and log files into a new table; read it back."""
+    use_job_settings(spark)
+    out = new_run_dir(spark, "rebuild_from_sources")
+    lines = lake.read_log_lines(spark, lake.table_path(base_dir, "log_lines"))
+    etl.rebuild_from_sources(_tracking(spark, base_dir), _topic(spark, base_dir, "tracking_messages"), lines, _jobs(spark, base_dir), out)
+    return tables.read_fact_table(spark, out)
+
+
 # --- messages -----------------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ need; Catalyst prunes the rest from the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobpulse import schemas
@@ -27,6 +28,18 @@ def read_table(
     return reader.load(path)
 
 
+def read_connector(spark: SparkSession, schema: StructType, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Read a table through a connector that finds it by its options alone, such as a keyspace and table.
+
+    Connectors bring their own schema. Columns are matched by name in any case and cast to the
+    declared types; one that the store lacks reads as null."""
+    stored = spark.read.format(fmt).options(**options).load()
+    names = {c.lower(): c for c in stored.columns}
+    return stored.select(
+        *[(stored[f"`{names[f.name.lower()]}`"] if f.name.lower() in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named table inside a folder that holds one Parquet file per table."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

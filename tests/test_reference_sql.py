@@ -44,6 +44,9 @@ CASES = {
     "double_clicks": R.DOUBLE_CLICKS,
     "topic_offsets": R.TOPIC_OFFSETS,
     "reconcile_warehouse": R.RECONCILE_WAREHOUSE,
+    "visitor_sessions": R.VISITOR_SESSIONS,
+    "conversion_attribution": R.CONVERSION_ATTRIBUTION,
+    "job_hourly_anomalies": R.JOB_HOURLY_ANOMALIES,
 }
 
 
