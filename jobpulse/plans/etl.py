@@ -282,6 +282,6 @@ def compact_table(spark: SparkSession, warehouse_path: str) -> None:
     """
     with single_writer(spark, warehouse_path):
         compacted = wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)).checkpoint()
-        tables.spread_by_partition(compacted, "dates", list(GRAIN)).write.mode("overwrite").partitionBy(
+        tables.spread_by_partition(compacted, "dates").write.mode("overwrite").partitionBy(
             "dates"
         ).parquet(warehouse_path)

@@ -373,7 +373,7 @@ def write_lake(tracking: DataFrame, path: str) -> None:
 
     cols = [f.name for f in TRACKING.fields]
     rows = tracking.select(*cols, F.to_date(parse_event_time("ts")).alias("event_date"))
-    tables.replace_partitions(rows, path, "event_date", spread=["create_time"])
+    tables.replace_partitions(rows, path, "event_date")
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
@@ -445,7 +445,7 @@ def sink_offset_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     use_job_settings(spark)
     out = new_run_dir(spark, "sink_offset_insert")
     sinks.offset_insert(spark, _decoded_facts(spark, base_dir), out)
-    return spark.read.parquet(out)
+    return sinks.read_inserted(spark, out)
 
 
 def relay_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -510,6 +510,7 @@ def stream_job_hourly(spark: SparkSession, base_dir: str, lateness_seconds: int
 
 def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the job-hourly topic into a new warehouse table by coordinates; return it."""
+    from jobpulse.operators import sinks
     from jobpulse.schemas import MESSAGES
     from jobpulse.streaming import relay
 
@@ -523,7 +524,7 @@ def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
         out + "/checkpoint",
     )
     q.awaitTermination()
-    return spark.read.parquet(out + "/table").select(*relay.RELAY_COLUMNS)
+    return sinks.read_inserted(spark, out + "/table", relay.RELAY_COLUMNS)
 
 
 def stream_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,6 +72,9 @@ WAREHOUSE = StructType(FACT.fields + [StructField("latest_update_time", Timestam
 # Fact payload fields carried by the job-hourly topic (bid_currency is a later addition).
 ENVELOPE_PAYLOAD = StructType(WAREHOUSE.fields + [StructField("bid_currency", StringType(), True)])
 
+# Where a record stood in its topic.
+PLACE = _struct("topic STRING, partition INT, offset BIGINT")
+
 # Raw tracker log files, one row per line.
 LOG_LINES = _struct("path STRING, line_no BIGINT, value STRING")
 

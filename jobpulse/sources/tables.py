@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobpulse import schemas
 
@@ -22,32 +25,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def spread_by_partition(df: DataFrame, partition_by: str, spread: list[str] | None = None) -> DataFrame:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
+def read_partitions(spark: SparkSession, schema: StructType | str, path: str, column: str, values: Iterable) -> DataFrame:
+    """Rows of a table's partitions with these values of its first partition column.
+
+    Other partitions are not even listed. Missing partitions, and a missing table, have no rows."""
+    folders = [f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    there = [f for f in folders if path_exists(spark, f)]
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*there)
+
+
+def spread_by_partition(df: DataFrame, *partition_by: str) -> DataFrame:
     """Cluster rows by a partition value before a partitioned write.
 
     Uses Spark's ``rebalance`` hint: rows of one value go to one task, so each
     value is written as few files, while adaptive execution splits a value whose
     shuffle output is skewed (a date holding a large share of all rows is then
-    written by several tasks) and merges small ones. ``spread`` is accepted for
-    callers that name the row key; the split itself is decided by measured sizes.
+    written by several tasks) and merges small ones.
     """
-    return df.hint("rebalance", partition_by)
+    return df.hint("rebalance", *partition_by)
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_by: str = "dates", mode: str = "append", spread: list[str] | None = None
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "dates", mode: str = "append") -> None:
     """Write rows partitioned by one column (appending by default)."""
-    spread_by_partition(df, partition_by, spread).write.mode(mode).partitionBy(partition_by).parquet(path)
+    spread_by_partition(df, partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = "dates", spread: list[str] | None = None) -> None:
-    """Overwrite only the partitions present in ``df``; the others stay as they are."""
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Overwrite only the partitions present in ``df`` (by ``dates`` if not said); the others stay as they are."""
+    columns = partition_by or ("dates",)
     (
-        spread_by_partition(df, partition_by, spread)
+        spread_by_partition(df, *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*columns)
         .parquet(path)
     )
 

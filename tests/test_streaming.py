@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pathlib
+import re
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
+from jobpulse.functions.timeparse import parse_event_time
 from jobpulse.operators import messages
 from jobpulse.plans import etl, jobs
 from jobpulse.schemas import MESSAGES, TRACKING
@@ -20,7 +25,10 @@ from .conftest import rows_of
 def expected_landing(spark, base):
     """Batch form: accepted records, latest per create_time, minus ids already in the lake."""
     recs = lake.read_messages(spark, f"{base}/tracking_messages.parquet")
-    picked = ingest.latest_per_event(messages.decode_messages(recs, keep=("timestamp",)))
+    decoded = messages.decode_messages(recs, keep=("timestamp",)).where("accepted")
+    order = Window.partitionBy("create_time").orderBy(F.desc("timestamp"), F.desc("partition"), F.desc("offset"))
+    picked = decoded.withColumn("place", F.row_number().over(order)).where("place = 1")
+    picked = picked.withColumn("event_date", F.to_date(parse_event_time("ts"))).select(*ingest.LANDED_COLUMNS)
     known = lake.read_tracking(spark, f"{base}/tracking.parquet").select("create_time")
     return picked.join(known, "create_time", "left_anti")
 
@@ -103,15 +111,15 @@ def test_latest_record_of_an_event_stands_in_any_split(spark):
     old, new = _record(spark, 1, 1, 1), _record(spark, 2, 5, 9)
     for split in ([old, new], [new, old], [old.union(new)], [old, new, old]):
         run = new_run_dir(spark, "t")
-        for batch in split:
-            ingest.land_batch(spark, batch, None, run + "/lake", run + "/q")
+        for number, batch in enumerate(split):
+            ingest.land_batch(spark, batch, number, run + "/lake", run + "/q")
         assert [r["bid"] for r in ingest.read_landed(spark, run + "/lake").collect()] == [9]
 
 
 def test_batch_that_lands_nothing_is_followed_by_a_good_one(spark):
     run = new_run_dir(spark, "t")
-    ingest.land_batch(spark, _record(spark, 1, 1, 1, value="{oops"), None, run + "/lake", run + "/q")
-    ingest.land_batch(spark, _record(spark, 2, 2, 3), None, run + "/lake", run + "/q")
+    ingest.land_batch(spark, _record(spark, 1, 1, 1, value="{oops"), 0, run + "/lake", run + "/q")
+    ingest.land_batch(spark, _record(spark, 2, 2, 3), 1, run + "/lake", run + "/q")
     assert ingest.read_landed(spark, run + "/lake").count() == 1
 
 
@@ -133,3 +141,49 @@ def test_replayed_hourly_batch_counts_once(spark, sf001):
     once = rows_of(hourly.read_hourly(spark, run + "/fact").collect())
     hourly.apply_batch(spark, tracking, 0, jobs_df, run + "/fact", 7200)
     assert rows_of(hourly.read_hourly(spark, run + "/fact").collect()) == once
+
+
+def test_nothing_to_land_gives_no_rows(spark, sf001):
+    recs = lake.read_messages(spark, f"{sf001}/tracking_messages.parquet")
+    everything = messages.decode_messages(recs).where("accepted")
+    for topic, known in ((recs.limit(0), None), (recs, everything)):
+        run = new_run_dir(spark, "t")
+        topic.write.parquet(run + "/topic")
+        stream = spark.readStream.schema(MESSAGES).parquet(run + "/topic")
+        ingest.start_ingest(spark, stream, known, run + "/lake", run + "/q", run + "/ck").awaitTermination()
+        assert ingest.read_landed(spark, run + "/lake").collect() == []
+
+
+def test_empty_lake_gives_an_empty_fact(spark, sf001):
+    run = new_run_dir(spark, "t")
+    lake.read_tracking(spark, f"{sf001}/tracking.parquet").where("custom_track = 'view'").write.parquet(run + "/lake")
+    stream = spark.readStream.schema(TRACKING).parquet(run + "/lake")
+    jobs_df = lake.read_jobs(spark, f"{sf001}/job.parquet")
+    hourly.start_hourly(spark, stream, jobs_df, run + "/fact", run + "/ck").awaitTermination()
+    assert hourly.read_hourly(spark, run + "/fact").collect() == []
+
+
+def test_landed_rows_lie_by_event_date_and_a_later_record_can_change_it(spark):
+    run = new_run_dir(spark, "t")
+    moved = f'{{"create_time":"{EVENT_ID}","bid":7,"custom_track":"click","job_id":1,"ts":"2024-03-17 07:00:00"}}'
+    ingest.land_batch(spark, _record(spark, 1, 1, 1), 0, run + "/lake", run + "/q")
+    for _ in range(2):  # the second time is a replay
+        ingest.land_batch(spark, _record(spark, 2, 5, 0, moved), 1, run + "/lake", run + "/q")
+    landed = ingest.read_landed(spark, run + "/lake")
+    assert [(r["bid"], r["event_date"]) for r in landed.collect()] == [(7, dt.date(2024, 3, 17))]
+    plan = landed.where("event_date = DATE '2024-03-17'")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan)
+    assert sorted(p.name for p in pathlib.Path(run + "/lake").glob("event_date=*")) == ["event_date=2024-03-17", "event_date=2024-03-18"]
+
+
+def test_old_partial_sums_are_folded_and_replays_still_count_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(hourly, "FOLD_AFTER", 2)
+    run = new_run_dir(spark, "t")
+    tracking = lake.read_tracking(spark, f"{sf001}/tracking.parquet").where("ts LIKE '2024-03-0%'")
+    jobs_df = lake.read_jobs(spark, f"{sf001}/job.parquet")
+    for number in (0, 1, 2, 2, 3, 4, 5, 5):
+        hourly.apply_batch(spark, tracking.where(F.pmod(F.xxhash64("create_time"), F.lit(6)) == number), number, jobs_df, run + "/fact", 7200)
+    expected = etl.funnel.job_hourly(hourly.on_time_events(tracking, 7200), jobs_df)
+    assert rows_of(hourly.read_hourly(spark, run + "/fact").collect()) == rows_of(expected.collect())
+    day = f"{hourly.sums_path(run + '/fact')}/dates=2024-03-05"
+    assert len(hourly._parts_of(spark, day, 5)) <= 3 < len(list(pathlib.Path(day).glob("part=*")))
