@@ -19,11 +19,13 @@ SESSION_TIME_ZONE = "UTC"
 
 def use_job_settings(spark: SparkSession) -> None:
     """Apply the settings every job relies on: UTC session time, adaptive execution,
-    and no constraint inference."""
+    repeated names in JSON objects, and no constraint inference."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # JSON allows a repeated member name; the last value counts, as in most parsers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The JSON decoders name dozens of derived columns; deriving constraints for all
     # of them makes planning blow up (time and memory). Every filter the jobs need is
     # written out explicitly, so nothing is lost by not inferring more.

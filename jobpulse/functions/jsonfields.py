@@ -23,18 +23,19 @@ def parse_with_end(text: Column) -> Column:
     """VARIANT of JSON text followed by a marker in one array, null when that is not valid JSON.
 
     The parser ignores what follows a complete value; within an array nothing can follow
-    unnoticed. Stage the result as a column and read the value with ``alone``."""
+    unnoticed. Stage the result as a column and check it with ``alone``."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
 
 
 def alone(parsed: Column) -> Column:
-    """The value parsed by ``parse_with_end``, null unless it was the only one in its text."""
+    """What ``parse_with_end`` gave, null unless the text held just one value. Read it with ``get``."""
     single = (F.try_variant_get(parsed, "$[1]", "string") == END) & F.variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(single, F.variant_get(parsed, "$[0]", "variant"))
+    return F.when(single, parsed)
 
 
 def get(v: Column, path: str, spark_type: str) -> Column:
-    return F.try_variant_get(v, path, spark_type)
+    """A member of a parsed value by its path from ``$``, read in place; null if it has another type."""
+    return F.try_variant_get(v, path.replace("$", "$[0]", 1), spark_type)
 
 
 def text_date(s: Column) -> Column:

@@ -71,7 +71,7 @@ def with_variant(df: DataFrame, text: Column, containers: tuple[str, ...], name:
         F.when(
             staged,
             F.transform_values(
-                F.try_variant_get(F.col(name), c, "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
+                J.get(F.col(name), c, "map<string,variant>"), lambda _k, x: F.schema_of_variant(x)
             ),
         ).alias(_map_col(c))
         for c in containers

@@ -13,7 +13,7 @@ import datetime as dt
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
@@ -89,8 +89,11 @@ def incremental_load(
     """
     with single_writer(spark, warehouse_path):
         mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
-        return _load(spark, ev.counted_events(prune_lake(tracking, mark, lookback_hours)), jobs, warehouse_path,
-                     lookback_hours, force, event_time_upto, mark)
+        counted = ev.counted_events(prune_lake(tracking, mark, lookback_hours))
+        if not (force or has_new_data(counted, mark)):
+            return False
+        _load(spark, counted, jobs, warehouse_path, mark, lookback_hours, event_time_upto)
+        return True
 
 
 def prune_lake(tracking: DataFrame, mark: str, lookback_hours: float = 0) -> DataFrame:
@@ -106,28 +109,35 @@ def prune_lake(tracking: DataFrame, mark: str, lookback_hours: float = 0) -> Dat
     return tracking.where(F.col("event_date") >= first_day)
 
 
+def _time_text(time: Column) -> Column:
+    return F.date_format(time, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def _write_days(spark: SparkSession, fact: DataFrame, warehouse_path: str, first, last=None) -> str | None:
+    """Replace the days from ``first`` to ``last`` by the fact; its latest event time, if it has rows."""
+    fact = tables.saved(fact)
+    latest = fact.groupBy("dates").agg(_time_text(F.max("latest_update_time"))).collect()  # one row per day
+    tables.replace_days(spark, fact, warehouse_path, {r[0] for r in latest}, first, last)
+    return max((r[1] for r in latest), default=None)
+
+
 def _load(
     spark: SparkSession,
     counted: DataFrame,
     jobs: DataFrame,
     warehouse_path: str,
-    lookback_hours: float,
-    force: bool,
-    event_time_upto: str | None,
-    mark: str | None = None,
-) -> bool:
-    """One gated load; the caller holds the table's writer lock."""
-    if mark is None:
-        mark = wh.mark_value(tables.read_fact_table(spark, warehouse_path))
-    if not (force or has_new_data(counted, mark)):
-        return False
+    mark: str,
+    lookback_hours: float = 0,
+    event_time_upto: str | None = None,
+) -> str | None:
+    """Recompute the days from the mark's day on; the caller holds the table's writer lock.
+
+    Returns the new mark: rows that stay were stamped no later than the old one."""
     first_day = (_moment(mark) - dt.timedelta(hours=lookback_hours)).date()
     events = counted.where(F.col("dates") >= F.lit(first_day))
     if event_time_upto is not None:
         events = events.where((F.col("event_time") <= mark_literal(event_time_upto)) & (F.col("dates") <= F.lit(_moment(event_time_upto).date())))
-    fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
-    tables.replace_days(spark, fact, warehouse_path, first_day)
-    return True
+    return _write_days(spark, funnel.job_hourly(events, jobs, with_latest=True), warehouse_path, first_day)
 
 
 def _moment(text: str) -> dt.datetime:
@@ -152,7 +162,7 @@ def incremental_append(
         events = ev.counted_events(prune_lake(tracking, mark)).where(F.col("event_time") >= mark_literal(mark))
         # Materialise the run's rows once in the shared checkpoint folder: the same
         # rows are appended and returned, and the lineage back to the lake is cut.
-        fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
+        fact = tables.saved(funnel.job_hourly(events, jobs, with_latest=True))
         write_job_hourly(fact, warehouse_path)
         return fact
 
@@ -171,8 +181,7 @@ def backfill_range(
         if "event_date" in tracking.columns:
             tracking = tracking.where(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
         events = ev.counted_events(tracking).where(in_range)
-        fact = funnel.job_hourly(events, jobs, with_latest=True).checkpoint()
-        tables.replace_days(spark, fact, warehouse_path, first, last)
+        _write_days(spark, funnel.job_hourly(events, jobs, with_latest=True), warehouse_path, first, last)
 
 
 def catch_up_loads(
@@ -195,17 +204,15 @@ def catch_up_loads(
         recent = ev.counted_events(prune_lake(tracking, mark)).where(F.col("dates") >= F.lit(_moment(mark).date()))
         tables.write_partitioned(recent, staged, "dates")
         counted = spark.read.schema(recent.schema).parquet(staged)
-        time_text = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        firsts = sorted(tuple(r) for r in counted.groupBy("dates").agg(time_text(F.min("event_time"))).collect())  # one per day
+        firsts = sorted(tuple(r) for r in counted.groupBy("dates").agg(_time_text(F.min("event_time"))).collect())  # one per day
         while True:
             today = counted.where((F.col("dates") == F.lit(_moment(mark).date())) & (F.col("event_time") > mark_literal(mark)))
-            first_after = today.agg(time_text(F.min("event_time"))).first()[0]
+            first_after = today.agg(_time_text(F.min("event_time"))).first()[0]
             first_after = first_after or next((t for day, t in firsts if day > _moment(mark).date()), None)
             if first_after is None:
                 return rounds
             upto = (_moment(first_after) + dt.timedelta(seconds=window_seconds)).strftime("%Y-%m-%d %H:%M:%S.%f")
-            _load(spark, counted, jobs, warehouse_path, 0, True, upto, mark)
-            mark, rounds = wh.mark_value(tables.read_fact_table(spark, warehouse_path)), rounds + 1
+            mark, rounds = _load(spark, counted, jobs, warehouse_path, mark, event_time_upto=upto), rounds + 1
 
 
 def repair_late_events(spark: SparkSession, tracking: DataFrame, jobs: DataFrame, warehouse_path: str) -> bool:
@@ -218,15 +225,14 @@ def repair_late_events(spark: SparkSession, tracking: DataFrame, jobs: DataFrame
         warehouse = tables.read_fact_table(spark, warehouse_path)
         mark = wh.mark_value(warehouse)
         counted = ev.counted_events(tracking).where(F.col("event_time") <= mark_literal(mark))
-        late = quality.late_events(counted, mark).select("create_time")
-        grains = counted.join(late, "create_time", "left_semi").select(*GRAIN).distinct().checkpoint()
+        grains = tables.saved(quality.arrived_after(counted, mark).select(*GRAIN).distinct())
         days = [r[0] for r in grains.select("dates").distinct().collect()]
         if not days:
             return False
         touched = counted.where(F.col("dates").isin(days)).join(grains, list(GRAIN), "left_semi")
         repaired = funnel.job_hourly(touched, jobs, with_latest=True).withColumn("latest_update_time", mark_literal(mark))
         others = warehouse.where(F.col("dates").isin(days)).join(grains, list(GRAIN), "left_anti")
-        tables.replace_partitions(others.unionByName(repaired.select(*others.columns)).checkpoint(), warehouse_path)
+        tables.replace_partitions(tables.saved(others.unionByName(repaired.select(*others.columns))), warehouse_path)
         return True
 
 
@@ -243,7 +249,7 @@ def events_of_all_sources(tracking: DataFrame, records: DataFrame, lines: DataFr
         logged.select("create_time", fields.alias("event"), F.struct("path", "line_no").alias("line")), allowMissingColumns=True
     )
     best = kept.groupBy("create_time").agg(F.max_by("event", "record").alias("record"), F.min_by("event", "line").alias("line"))
-    best = best.select("create_time", F.coalesce("record", "line").alias("event")).select("create_time", "event.*").checkpoint()
+    best = tables.saved(best.select("create_time", F.coalesce("record", "line").alias("event")).select("create_time", "event.*"))
     arrived = arrival_time("create_time")
     period = best.agg(*(F.unix_micros(of(arrived)) for of in (F.min, F.max))).first()
     known = tracking.select("create_time")
@@ -281,7 +287,7 @@ def compact_table(spark: SparkSession, warehouse_path: str) -> None:
     the overwrite never reads the files it replaces.
     """
     with single_writer(spark, warehouse_path):
-        compacted = wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)).checkpoint()
+        compacted = tables.saved(wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)))
         tables.spread_by_partition(compacted, "dates").write.mode("overwrite").partitionBy(
             "dates"
         ).parquet(warehouse_path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobpulse import schemas
+from jobpulse.config import new_run_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -25,6 +26,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder and read from there.
+
+    Cuts the lineage as a checkpoint does, but computes the rows once instead of twice, and
+    later steps read only the columns they need. The files stay for as long as the run's folder does."""
+    path = new_run_dir(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under a path; none if it does not exist."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -71,18 +82,15 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-def replace_days(spark: SparkSession, df: DataFrame, path: str, first: dt.date | str, last: dt.date | str | None = None) -> None:
+def replace_days(
+    spark: SparkSession, df: DataFrame, path: str, days: set[dt.date], first: dt.date | str, last: dt.date | str | None = None
+) -> None:
     """Make a date-partitioned fact table hold exactly ``df`` from day ``first`` to ``last``
-    (open-ended if None). Days that get no rows are overwritten as empty; others stay."""
-    days = F.col("dates") >= F.lit(str(first)).cast("date")
-    if last is not None:
-        days = days & (F.col("dates") <= F.lit(str(last)).cast("date"))
-    held = lambda: {r[0] for r in read_fact_table(spark, path).where(days).select("dates").distinct().collect()}
-    before = held()
+    (open-ended if None). ``days`` are those that ``df`` has rows for; the others get none."""
+    held = {n.removeprefix("dates=") for n in folder_names(spark, path) if n.startswith("dates=") and n[6:7].isdigit()}
     replace_partitions(df, path)
-    if before:
-        written = {r[0] for r in df.select("dates").distinct().collect()}
-        for day in sorted(before - written):
+    for day in sorted(held - {str(d) for d in days}):
+        if str(first) <= day <= str(last or day):
             spark.createDataFrame([], df.drop("dates").schema).write.mode("overwrite").parquet(f"{path}/dates={day}")
 
 

@@ -102,7 +102,7 @@ def apply_batch(
     recomputed from all sums of those days. A failure at any step is repaired by the replay.
     """
     sums, part = sums_path(table_path), f"{batch_id:012}"
-    own = _partial(on_time_events(batch, lateness_seconds)).withColumn("part", F.lit(part)).checkpoint()
+    own = tables.saved(_partial(on_time_events(batch, lateness_seconds)).withColumn("part", F.lit(part)))
     days = [r[0] for r in own.select("dates").distinct().collect()]  # of one batch
     if not days:
         return
@@ -110,7 +110,7 @@ def apply_batch(
     parts = {day: _parts_of(spark, f"{sums}/dates={day}", batch_id) for day in days}
     folders = [f"{sums}/dates={day}/{name}" for day, names in parts.items() for name in names]
     touched = spark.read.schema(SUMS).option("basePath", sums).parquet(*folders)
-    summed = touched.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES]).checkpoint()
+    summed = tables.saved(touched.groupBy(*GRAIN).agg(*[F.sum(c).alias(c) for c in MEASURES]))
     tables.replace_partitions(_fact_rows(summed, jobs), table_path)
     full = [day for day, names in parts.items() if len(names) > FOLD_AFTER]
     if full:

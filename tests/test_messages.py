@@ -8,10 +8,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.config import use_job_settings
 from jobpulse.functions import jsonfields as J
 from jobpulse.functions.timeparse import arrival_time
 from jobpulse.operators import messages
 from jobpulse.plans import etl
+from jobpulse.schemas import MESSAGES
 from jobpulse.sources import lake
 
 INT_FIELDS = ["campaign_id", "group_id", "job_id", "publisher_id"]
@@ -139,3 +141,11 @@ def test_arrival_time_is_exact_to_the_microsecond(spark):
     text = f"{ticks & 0xFFFFFFFF:08x}-{ticks >> 32 & 0xFFFF:04x}-1{ticks >> 48:03x}-8000-000000000000"
     got = spark.createDataFrame([(text,)], "c string").select(F.unix_micros(arrival_time("c"))).first()[0]
     assert got == (ticks - 122192928000000000) // 10
+
+
+def test_the_last_value_of_a_repeated_name_counts(spark):
+    use_job_settings(spark)
+    value = b'{"create_time":"a","bid":1,"other":1,"bid":2,"other":"x"}'
+    record = spark.createDataFrame([(None, value, "t", 0, 1, None)], MESSAGES)
+    got = messages.decode_messages(record).first()
+    assert (got["accepted"], got["create_time"], got["bid"]) == (True, "a", 2)
