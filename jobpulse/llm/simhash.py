@@ -91,6 +91,20 @@ def links(fps: DataFrame) -> DataFrame:
     )
 
 
+def _groups(prints: DataFrame, kept: Workspace) -> DataFrame:
+    """For each fingerprint among ``prints`` its group, named by one member, and the group's smallest doc_id."""
+    work = Workspace(prints.sparkSession, "simhash")
+    classes = work.save(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(links(classes), work)
+    linked = work.save(classes.join(roots, classes.fp == roots.node).select("fp", "root", "first_id"))
+    smallest = work.save(linked.groupBy("root").agg(F.min("first_id").alias("smallest")))
+    linked = linked.join(smallest, "root").select("fp", "root", "smallest")
+    named = F.coalesce("root", "fp").alias("group"), F.when(F.isnull("root"), F.col("first_id")).otherwise(F.col("smallest")).alias("component_id")
+    groups = kept.save(classes.join(linked, "fp", "left").select("fp", *named))
+    work.close()
+    return groups
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Group documents by linked fingerprints.
 
@@ -98,25 +112,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     doc_id reachable over links. Other columns are ignored. Rows with a repeated doc_id
     appear as often as given; rows without one get a group like any other, whose id is
     null only if no member has an id. An empty table gives an empty result."""
-    spark = docs.sparkSession
-    work, kept = Workspace(spark, "simhash"), Workspace(spark, "simhash_groups")
+    kept = Workspace(docs.sparkSession, "simhash_groups")
     prints = kept.save(docs.select("doc_id", fingerprint("text", shingle).alias("fp")))
-    classes = work.save(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(links(classes), work)
-    linked = work.save(classes.join(roots, classes.fp == roots.node).select("fp", "root", "first_id"))
-    smallest = work.save(linked.groupBy("root").agg(F.min("first_id").alias("smallest")))
-    linked = linked.join(smallest, "root").select("fp", "smallest")
-    groups = kept.save(
-        classes.join(linked, "fp", "left").select("fp", F.coalesce("smallest", "first_id").alias("component_id"))
-    )
-    work.close()
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(_groups(prints, kept), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Keep one document of each group, that with the smallest doc_id; all columns stay.
 
-    Rows that repeat a doc_id count as one document; rows without one all stay."""
-    named = docs.where("doc_id is not null")
-    keep = near_duplicates(named, shingle).where("doc_id = component_id").select("doc_id")
-    return named.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionAll(docs.where("doc_id is null"))
+    Groups depend on texts alone, so rows that share a doc_id but not a text are judged each by
+    itself, and rows without one too; they stand for a group only if no member has an id."""
+    kept = Workspace(docs.sparkSession, "simhash_groups")
+    content = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    prints = kept.save(docs.select("doc_id", content.alias("content"), fingerprint("text", shingle).alias("fp")))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content")).alias("first")
+    chosen = prints.join(_groups(prints, kept), "fp").groupBy("group").agg(first)
+    chosen = kept.save(chosen.select(F.col("first.doc_id").alias("chosen id"), F.col("first.content").alias("chosen content")))
+    own = docs.withColumn("content of text", content)
+    same = F.col("doc_id").eqNullSafe(F.col("chosen id")) & (F.col("content of text") == F.col("chosen content"))
+    return own.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "content of text"]).select(docs.columns)

@@ -33,6 +33,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_group_of_near_copies_keeps_one_row_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(80)) for letter in "abcd")
+    rows = [(3, a, 1), (5, a, 2), (5, b, 3), (6, c, 4), (6, d, 5), (6, d, 5), (None, a, 6), (None, "alone", 7), (8, None, 8), (9, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(r["component_id"] for r in kept) == [1, 3, 4, 5, 7, 8]
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.randint(0, 40), draw.choice(["a", "a", "a", "a", "b", "c", None])) for i in range(400)] + [(400, None, "a"), (401, "only one", "rare")]
