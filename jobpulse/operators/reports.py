@@ -46,10 +46,9 @@ def daily_job_summary(fact: DataFrame) -> DataFrame:
     return out.withColumn("avg_bid", _ratio(F.col("spend"), F.col("clicks")))
 
 
-def _per_job_day(fact: DataFrame, key: str, clicks_only: bool = False) -> DataFrame:
+def _per_job_day(fact: DataFrame, key: str) -> DataFrame:
     """Fold fact rows to (key, dates, job_id) before counting distinct jobs."""
-    rows = fact.where(_z("clicks") > 0) if clicks_only else fact
-    return rows.groupBy(key, "dates", "job_id").agg(
+    return fact.groupBy(key, "dates", "job_id").agg(
         _sum0("clicks").alias("clicks"),
         _sum0("conversion").alias("conversions"),
         (_sum0("qualified_application") + _sum0("disqualified_application")).alias("applications"),
