@@ -8,6 +8,7 @@ short marks of each paragraph's phrases tell how much two texts share.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -22,33 +23,46 @@ from pyspark.sql import functions as F
 
 from jobpulse.llm.work import Workspace
 
-_PHRASE = re.compile(r"\s+|(?:\S+\s*){1,8}")
-_WORD = re.compile(r"\s+|\S+\s*")
-#: Texts up to this many phrases also carry a mark for each word.
-SHORT_TEXT = 16
+#: Words, and spaces before the first one. Scripts written without spaces count by the character.
+_WORD = re.compile(r"[\u2e80-\u9fff\uac00-\ud7af]\s*|[^\s\u2e80-\u9fff\uac00-\ud7af]+\s*|\s+")
+#: One word in so many ends a phrase; a phrase without such a word ends after LONGEST words.
+ENDING, LONGEST = 2, 8
 
 
 def _digest(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-def _marks(pattern: re.Pattern, text: str) -> list[str]:
-    return [f"{zlib.crc32(p.encode('utf-8', 'replace')) & 0xFFFFFF:06x}" for p in pattern.findall(text)]
+def _marks(paragraph: str) -> list[str]:
+    """A mark of four characters for each phrase.
+
+    A phrase ends after a word whose hash says so. Words put in or taken out thus change the
+    phrases they stand in and no later ones, however long the paragraph is."""
+    marks, mark, length = [], 0, 0
+    for word in _WORD.findall(paragraph):
+        data = word.encode("utf-8", "replace")
+        mark, length = zlib.crc32(data, mark), length + 1
+        if length == LONGEST or zlib.crc32(data.rstrip()) % ENDING == 0:
+            marks.append(mark)
+            mark = length = 0
+    if length:
+        marks.append(mark)
+    text = base64.b64encode(b"".join((m & 0xFFFFFF).to_bytes(3, "big") for m in marks)).decode()
+    return [text[i : i + 4] for i in range(0, len(text), 4)]
 
 
 @dataclass
 class Tree:
-    """Root, digests of each section's paragraphs, phrase marks and, for short texts, word marks."""
+    """Root, digests of each section's paragraphs, and marks of all phrases."""
 
     root: str
     sections: list[list[bytes]]
     phrases: list[str]
-    words: list[str]
 
     @property
     def fingerprint(self) -> str:
-        """The root, then the marks (6 characters for each phrase, about 50 of text)."""
-        return ":".join((self.root, "".join(self.phrases), "".join(self.words)))
+        """The root, then the marks (4 characters for each phrase of about two words)."""
+        return f"{self.root}:{''.join(self.phrases)}"
 
 
 def tree(text: str, known: dict[str, tuple[bytes, list[str]]] | None = None) -> Tree:
@@ -58,21 +72,21 @@ def tree(text: str, known: dict[str, tuple[bytes, list[str]]] | None = None) ->
     for paragraph in text.split("\n"):
         branch = known.get(paragraph)
         if branch is None:
-            branch = known[paragraph] = (_digest(paragraph.encode("utf-8", "replace")), _marks(_PHRASE, paragraph))
+            branch = known[paragraph] = (_digest(paragraph.encode("utf-8", "replace")), _marks(paragraph))
         sections[-1].append(branch[0])
         phrases += branch[1]
         if branch[0][0] < 32:
             sections.append([])
     root = _digest(b"".join(_digest(b"".join(s)) for s in sections)).hex()
-    return Tree(root, sections, phrases, _marks(_WORD, text) if len(phrases) <= SHORT_TEXT else [])
+    return Tree(root, sections, phrases)
 
 
 def likeness(a: Tree, b: Tree) -> float:
     """Share of marks that two trees have in common: 1 for equal texts, 0 for unrelated ones."""
     if a.root == b.root:
         return 1.0
-    x, y = (a.words, b.words) if a.words and b.words else (a.phrases, b.phrases)
-    return 2 * sum((Counter(x) & Counter(y)).values()) / max(1, len(x) + len(y))
+    shared = Counter(a.phrases) & Counter(b.phrases)
+    return 2 * sum(shared.values()) / max(1, len(a.phrases) + len(b.phrases))
 
 
 def changed_paragraphs(a: Tree, b: Tree) -> list[int]:

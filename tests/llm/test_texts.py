@@ -152,3 +152,19 @@ def test_merkle_edits_and_successors(spark):
     assert merkle.compare_with_next(docs.limit(0)).count() == 0
     a, b = merkle.tree("p\nq\nr\ns"), merkle.tree("p\nq\nR\ns")
     assert merkle.changed_paragraphs(a, b) == [2] and 0 < merkle.likeness(a, b) < 1 == merkle.likeness(a, a)
+
+
+@pytest.mark.parametrize("length", [100, 136, 300, 3000])
+def test_one_inserted_word_leaves_a_text_alike(length):
+    draw = random.Random(length)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(length)]
+    for place in (0, 1, length // 2, length):
+        edited = [*words[:place], "inserted", *words[place:]]
+        assert 0.9 < merkle.likeness(merkle.tree(" ".join(words)), merkle.tree(" ".join(edited))) < 1
+
+
+def test_texts_without_spaces_are_compared_by_character():
+    text = "".join(chr(0x4E00 + 7 * i % 5000) for i in range(400))
+    assert merkle.likeness(merkle.tree(text), merkle.tree("\u4e01" + text)) > 0.9
+    unrelated = "".join(chr(0x6800 + 11 * i % 5000) for i in range(400))
+    assert merkle.likeness(merkle.tree(text), merkle.tree(unrelated)) < 0.1
