@@ -79,7 +79,12 @@ the code is 555 in hex
 plain words and nothing else here
 ( see figure 12 ) for more
 add 3 ( three ) eggs and 250 g sugar
-+1 (974) 555-3436 and +44 20 7946 0958 are complete
+[national_phone +1 (974) 555-3436] and [national_phone +44 20 7946 0958] are complete
+call [national_phone +1 (974) 555-0136] 97.51.17.173 now
+and so on . [national_phone +1 (212) 555-0158] 190.13.7.220 the rest
+phone [national_phone +1 (646) 555-0117] 4471 1200 was written down
+write to [national_phone +49 30 5550 1234] 12 . 4 or not
+word [national_phone +1 (503) 555-0190] 2024-03-18 another word
 born [birth_date 4 March 1981] in Lyon
 she was born on [birth_date 12 July 1975] in Kiel
 born on [birth_date March 4 , 1981] , the second child
@@ -144,11 +149,21 @@ He said : No . She left . They came
 Great Britain and New York are far away
 A word . Another Word , And More . Then it ends .
 12 Monkeys and 7 Samurai are films
+The Queen spoke . A King & Queen # of old
+$ Queen # and & King * or % Prince
 The 12 Apostles and 50 States
 Licensed under the Apache License , Version 2.0 .
 All rights reserved . Released under the MIT License .
 """
 
+#: More labelled sentences: every entity of a kind in every context of that kind. All are invented.
+COMBINED = {
+    "national_phone": (("(206) 555-0119", "206-555-0119", "206.555.0119", "020 555 0119"), ("fax is {} as always", "mobile {} any day", "tel : {} , or write", "call {}")),
+    "birth_date": (("28.08.1972", "03/28/1985", "1979-11-23", "9 June 1967"), ("DOB : {}", "date of birth {}", "birth date : {} , single", "born {} in Oslo")),
+    "person": (("Ivan Petrov", "Grace Hill", "Omar Said"), ("contact {} for help", "Mrs. {} is out", "Dear {} , thanks", "written by {} .")),
+    "address": (("15 Cherry Road", "402 River Lane", "9 King Drive", "77 Station Street"), ("lives at {} in Bonn", "Address : {}", "ship to {} now")),
+}
+
 MONTHS = "January February March April May June July August September October November December".split()
 _DIGITS = re.compile(r"[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -207,16 +222,21 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 @functools.lru_cache(maxsize=1)
 def model() -> crf.Model:
-    """The model trained on the labelled sentences (about 15 seconds, the same every time)."""
+    """The model trained on the labelled sentences (about 20 seconds, the same every time)."""
     sentences = []
     dates = [line for m in MONTHS for line in (f"born [birth_date 14 {m} 1977] in Oslo", f"born on [birth_date {m} 14 , 1977] , she", f"on 14 {m} 2020 and {m} 5 , 2021 .")]
-    for line in [*LABELLED.strip().splitlines(), *dates]:
+    combined = [c.format(f"[{kind} {entity}]") for kind, (entities, contexts) in COMBINED.items() for entity in entities for c in contexts]
+    for line in [*LABELLED.strip().splitlines(), *dates, *combined]:
         tokens, labels = [], []
         for kind, inside, outside in re.findall(r"\[(\w+) ([^\]]+)\]|([^\[]+)", line):
             found = crf.TOKEN.findall(inside or outside)
             tokens += found
             labels += [f"{kind}:{'rest' if i else 'first'}" if kind else "outside" for i in range(len(found))]
         sentences.append((["", *tokens, ""], ["outside", *labels, "outside"]))
+    for word in ("Ono", "Sela", "Taren", "Moribe", "Lantero"):  # one word over and over is no name
+        for before, after in (("", ""), ("word . ", "of of of"), ("words ", "the word"), ("Words . ", ". Words")):
+            tokens = crf.TOKEN.findall(before + f"{word} " * 7 + after)
+            sentences.append((["", *tokens, ""], ["outside"] * (len(tokens) + 2)))
     for license in ("MIT", "GPL-3.0"):  # prose without personal data, also in capitals, tables, long words and short sentences
         prose = licenses.TEMPLATES[license]
         joined, short = re.sub(r"(\w+) (\w+)", r"\1\2", prose), ". ".join(w.capitalize() for w in re.split(r"(?<=\w{5}) ", prose))
