@@ -1,17 +1,17 @@
-"""Find license notices in texts by wording and conditional compression.
+"""Find license notices in texts by conditional compression, confirmed by exact wording.
 
-A notice either names its license ("licensed under CC BY 4.0") or repeats the license's
-standard wording. Both are aligned within a sentence or line, so other words around them don't
-count, and pieces of one wording that follow each other make one notice. Numbers and names that
-tell licenses apart must agree. Among licenses that share a wording, the one whose text
-compresses the notice best, used as the dictionary, decides.
+Every sentence or line that mentions licensing is compressed with each license's template as the
+dictionary. Licenses that save bytes are ranked by how many; the first ones whose name or wording
+the sentence truly has are its notices. Names and wordings are aligned within the sentence, so other
+words around them don't count, and numbers and names that tell licenses apart must agree. Pieces of
+one wording that follow each other make one notice, ranked again as a whole.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -46,6 +46,14 @@ _GNU = (
     "ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details. "
     "You should have received a copy of the GNU {0}General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."
 )
+_CC = "This work is licensed under a Creative Commons Attribution{0} {1} License."
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice "
+    'and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
+    "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH "
+    "THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
 
 #: Standard wording by license id: the whole text of short licenses, the notice that longer ones prescribe.
 TEMPLATES = {
@@ -53,13 +61,19 @@ TEMPLATES = {
     "MIT": _MIT,
     "GPL-2.0": _GNU.format("", 2),
     "GPL-3.0": _GNU.format("", 3),
+    "LGPL-2.1": _GNU.format("Lesser ", "2.1").replace("program", "library"),
     "LGPL-3.0": _GNU.format("Lesser ", 3),
     "AGPL-3.0": _GNU.format("Affero ", 3),
+    "BSD-2-Clause": _BSD[0] + _BSD[2],
     "BSD-3-Clause": "".join(_BSD),
+    "ISC": _ISC,
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-3.0": _CC.format("", "3.0 Unported"),
+    "CC-BY-4.0": _CC.format("", "4.0 International"),
+    "CC-BY-SA-3.0": _CC.format("-ShareAlike", "3.0 Unported"),
+    "CC-BY-SA-4.0": _CC.format("-ShareAlike", "4.0 International"),
+    "CC-BY-NC-3.0": _CC.format("-NonCommercial", "3.0 Unported"),
+    "CC-BY-NC-4.0": _CC.format("-NonCommercial", "4.0 International"),
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "All-rights-reserved": "All rights reserved.",
 }
@@ -69,19 +83,20 @@ FAMILIES = {
     "Apache": ("Apache License", r"apache(?: software)?", ("2.0",)),
     "MIT": ("MIT License", r"mit", ()),
     "AGPL": ("GNU Affero General Public License", r"(?:gnu )?(?:affero (?:general )?public|agpl)", ("3.0",)),
-    "LGPL": ("GNU Lesser General Public License", r"(?:gnu )?(?:lesser (?:general )?public|lgpl)", ("3.0",)),
+    "LGPL": ("GNU Lesser General Public License", r"(?:gnu )?(?:lesser (?:general )?public|lgpl)", ("2.1", "3.0")),
     "GPL": ("GNU General Public License", r"(?:gnu (?:general )?public|general public|(?:gnu )?gpl)", ("2.0", "3.0")),
-    "BSD": ("3-Clause BSD License", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", ()),
+    "ISC": ("ISC License", r"isc", ()),
+    "BSD-2-Clause": ("2-Clause BSD License", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)", ()),
+    "BSD-3-Clause": ("3-Clause BSD License", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", ()),
     "MPL": ("Mozilla Public License", r"(?:mozilla public|mpl)", ("2.0",)),
     "CC0": ("CC0 Public Domain Dedication", r"(?:(?:creative commons )?cc 0|creative commons zero)", ("1.0",)),
-    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial License", r"(?:cc|creative commons) by nc", ("4.0",)),
-    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License", r"(?:cc|creative commons) by sa", ("4.0",)),
-    "CC-BY": ("Creative Commons Attribution License", r"(?:cc|creative commons) by(?! (?:sa|nc|nd)\b)", ("4.0",)),
+    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial License", r"(?:cc|creative commons) by nc", ("3.0", "4.0")),
+    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License", r"(?:cc|creative commons) by sa", ("3.0", "4.0")),
+    "CC-BY": ("Creative Commons Attribution License", r"(?:cc|creative commons) by(?! (?:sa|nc|nd)\b)", ("3.0", "4.0")),
 }
-_ALONE = {"BSD": "BSD-3-Clause"}
 _NAME = re.compile("(?:" + "|".join(f"(?P<{k.replace('-', '_')}>{p})" for k, (_, p, _) in FAMILIES.items()) + r")(?P<license> license)?(?: (?P<version>[0-9][0-9.]*)(?: license)?)?(?= |$)")
 #: What makes a name a grant: the words right before it.
-_GRANT = re.compile(r"(?:^| )(?P<verb>\w+ )?(?:under|licensed?|licenses)(?: either| both| dual)? $")
+_GRANT = re.compile(r"(?:^| )(?P<verb>\w+ )?(?:under|licensed?|licenses)(?: either| both| dual)? $|(?P<spdx>spdx license identifier) $")
 _VERBS = frozenset("licensed released available distributed published provided offered shared issued dedicated".split())
 _SENTENCE_END = re.compile(r"[.!?](?=\s+[A-Z]|\s*$)")
 #: Short names of the families. "mit" is also a German word, so it counts in capitals or after "under".
@@ -94,12 +109,13 @@ _MENTION = re.compile(
 _HINTS = ("licen", "right", "permi", "redistribut", "public domain", "commons", "under", *(k for k in _SHORT if k != "mit"))
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
 #: Words that notices have or lack without a change of meaning.
-_FILLERS = frozenset("the a an v version terms conditions of and or international unported".split())
+_FILLERS = frozenset("the a an v version terms conditions of and or international unported einer".split())
 _SAME = {
     "licence": "license", "licenced": "licensed", "gplv": "gpl", "lgplv": "lgpl", "agplv": "agpl", "attribution": "by",
     "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd",
+    "lizenz": "license", "lizenziert": "licensed", "unter": "under", "namensnennung": "by",
 }
-_TELLING = frozenset("mit apache gnu lesser affero bsd mozilla cc sa nc nd".split())
+_TELLING = frozenset("mit isc apache gnu lesser affero bsd mozilla cc sa nc nd".split())
 #: Of the aligned words, how many may differ from the wording.
 MAX_DIFFERENT = 0.2
 #: Words in a row that begin and end an aligned stretch, and words that are a notice amid others.
@@ -129,18 +145,20 @@ def _compressors() -> tuple:
 
     texts = dict(TEMPLATES)
     for family, (name, _, versions) in FAMILIES.items():
-        for license in (_ALONE.get(family, family), *(f"{family}-{v}" for v in versions)):
+        for license in (family, *(f"{family}-{v}" for v in versions)):
             version = license.removeprefix(family).strip("-") if versions else ""
-            texts[license] = f"{texts.get(license, '')} This work is licensed under the {name}{version and f', version {version}'}. Released under {family.replace('-', ' ', 1)} {version}."
+            texts[license] = f"{texts.get(license, '')} This work is licensed under the {name}{version and f', version {version}'}. Released under {family.replace('-', ' ', 1)} {version}. SPDX-License-Identifier: {license}"
     made = {k: z.ZstdCompressor(level=3, dict_data=z.ZstdCompressionDict(t.lower().encode(), dict_type=z.DICT_TYPE_RAWCONTENT)) for k, t in texts.items()}
     return z.ZstdCompressor(level=3), made
 
 
-def _saved(text: str, license: str) -> int:
-    """Bytes that the license's wording and name save as a dictionary."""
+def savings(text: str, licenses: Iterable[str] | None = None) -> dict[str, int]:
+    """Bytes that each license's wording and names save as a dictionary, most first; all licenses if none are given."""
     plain, made = _compressors()
     data = text.lower().encode("utf-8", "replace")
-    return len(plain.compress(data)) - len(made[license].compress(data))
+    alone = len(plain.compress(data))
+    saved = {k: alone - len(made[k].compress(data)) for k in (made if licenses is None else licenses)}
+    return dict(sorted(saved.items(), key=lambda x: (-x[1], x[0])))
 
 
 def _named(words: list[str]) -> list[str]:
@@ -152,22 +170,23 @@ def _named(words: list[str]) -> list[str]:
         family = next(k for k in FAMILIES if m[k.replace("-", "_")])
         rest, grant = text[m.end() :], _GRANT.search(text[max(0, m.start() - 60) : m.start()])
         whole = m.start() == 0 and rest in ("", f" {m.group()}", f" {family.lower()}") and (m["license"] or m["version"])
-        plain = m["license"] or m["version"] or not rest or grant and ((grant["verb"] or "").strip() in _VERBS or "licensed" in grant.group())
+        plain = m["license"] or m["version"] or not rest or grant and (grant["spdx"] or (grant["verb"] or "").strip() in _VERBS or "licensed" in grant.group())
         if not (grant and plain or m.start() == granted or whole or rest.startswith(" licensed") or family.startswith("CC") and m["version"]):
             continue
         granted, versions = m.end() + 1, FAMILIES[family][2]
         if not m["version"] or not versions:
-            found.append(_ALONE.get(family, family))
+            found.append(family)
         else:
             found += [f"{family}-{v}" for v in versions if v.removesuffix(".0") == m["version"]]
     return list(dict.fromkeys(found))
 
 
-def _repeated(words: list[str]) -> dict[str, float]:
-    """Licenses whose wording a sentence or line repeats, and the share of aligned words that differ."""
+def _repeated(words: list[str], ranked: Iterable[str]) -> dict[str, float]:
+    """Of some licenses, those whose wording a sentence or line repeats, and the share of aligned words that differ."""
     wordings, having = _wordings()
     found = {}
-    for name in set().union(*(having.get(run, ()) for run in zip(*(words[i:] for i in range(RUN))))):
+    alike = set().union(*(having.get(run, ()) for run in zip(*(words[i:] for i in range(RUN)))))
+    for name in (k for k in ranked if k in alike):
         runs = [m for m in SequenceMatcher(None, wordings[name], words, autojunk=False).get_matching_blocks() if m.size >= RUN]
         if not runs:
             continue
@@ -183,9 +202,10 @@ def _repeated(words: list[str]) -> dict[str, float]:
 @functools.lru_cache(maxsize=100_000)
 def recognize(block: str) -> tuple[tuple[str, ...], dict[str, float]]:
     """Licenses that a sentence or line names, and those whose wording it repeats with the share of
-    different words."""
-    words = _words(block)
-    return tuple(_named(words)), _repeated(words)
+    different words. Only licenses whose template saves bytes are looked at, those that save most first."""
+    words, ranked = _words(block), [k for k, saved in savings(block).items() if saved > 0]
+    named = set(_named(words)) if ranked else ()
+    return tuple(k for k in ranked if k in named), _repeated(words, ranked)
 
 
 def _continues(text: str, start: int, a: int, b: int, license: str, repeated: dict[str, float]) -> bool:
@@ -214,7 +234,7 @@ def notices_of(text: str) -> list[dict]:
     floor, lower = 0, text.lower()
 
     def add(license: str, start: int, end: int, different: float) -> None:
-        found.append({"license": license, "start": start, "end": end, "saved": _saved(text[start:end], license), "different": different})
+        found.append({"license": license, "start": start, "end": end, "saved": savings(text[start:end], [license])[license], "different": different})
 
     for mention in _MENTION.finditer(text) if "MIT" in text or any(h in lower for h in _HINTS) else ():
         if mention.start() < floor:
@@ -247,8 +267,9 @@ def notices_of(text: str) -> list[dict]:
 
 
 def _best(text: str, start: int, end: int, different: dict[str, float]) -> tuple[str, int, int, float]:
-    """The license that a repeated wording belongs to. Of equal ones, the shortest has least left over."""
-    name = min(different, key=lambda k: (different[k], -_saved(text[start:end], k), len(TEMPLATES[k]), k))
+    """Of the licenses whose wording was confirmed, the one whose template saves most; then the nearest, then the shortest."""
+    saved = savings(text[start:end], different)
+    name = min(different, key=lambda k: (-saved[k], different[k], len(TEMPLATES[k]), k))
     return name, start, end, different[name]
 
 

@@ -131,7 +131,41 @@ def test_short_names_alone_make_a_notice(text, license):
     assert [n["license"] for n in licenses.notices_of(f"Words before.\n{text}\nWords after.")] == ([license] if license else [])
 
 
-@pytest.mark.parametrize("license", ["MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "LGPL-3.0"])
+@pytest.mark.parametrize("text, license", [
+    ("SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("Text under CC BY 3.0.", "CC-BY-3.0"), ("Released under the ISC License.", "ISC"), ("Licensed under LGPL 2.1.", "LGPL-2.1"),
+    ("Dieses Werk ist lizenziert unter einer Creative Commons Namensnennung 4.0 International Lizenz.", "CC-BY-4.0"), ("They discuss it under a tree.", None),
+])
+def test_identifiers_and_further_licenses(text, license):
+    assert [n["license"] for n in licenses.notices_of(f"Words before.\n{text}\nWords after.")] == ([license] if license else [])
+
+
+@pytest.mark.parametrize("license", sorted(licenses.TEMPLATES))
+def test_changed_wording_goes_to_the_license_that_saves_most(license):
+    """Against all templates compared word by word, without any choice of candidates before."""
+    words = licenses.TEMPLATES[license].split()
+    changed = " ".join(w if i % 23 != 11 else "whatever" for i, w in enumerate(words))
+    saved = licenses.savings(changed)
+    assert max((k for k in saved if k in licenses.TEMPLATES), key=saved.get) == license
+    assert {n["license"] for n in licenses.notices_of(changed)} == {license}
+
+
+def test_compression_decides_between_licenses_with_equal_words(monkeypatch):
+    text = licenses.TEMPLATES["BSD-2-Clause"]
+    licenses.recognize.cache_clear()
+    monkeypatch.setattr(licenses, "savings", lambda text, among=None: dict.fromkeys(among or licenses.TEMPLATES, 0))
+    assert licenses.notices_of(text) == []
+    licenses.recognize.cache_clear()
+
+
+def test_notices_of_null_and_empty_texts_and_tables(spark):
+    rows = spark.createDataFrame([(None, 1), ("", 2), ("Released under MIT.", 3)], "text string, license int")
+    got = {r["license"]: [n["license"] for n in r["found"]] for r in rows.select("license", licenses.notices("text").alias("found")).collect()}
+    assert got == {1: [], 2: [], 3: ["MIT"]}
+    assert rows.limit(0).select(licenses.notices("text")).count() == 0
+
+
+@pytest.mark.parametrize("license", ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "LGPL-3.0"])
 @pytest.mark.parametrize("width", [70, 5000])
 def test_standard_wording_is_one_notice_however_wrapped(license, width):
     wording = textwrap.fill(licenses.TEMPLATES[license], width)
