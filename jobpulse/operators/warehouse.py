@@ -6,7 +6,7 @@ copies, so readers first drop exact copies and then sum the parts of each grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.timeparse import DEFAULT_MARK, mark_literal, mark_text
@@ -36,6 +36,17 @@ def mark_value(warehouse: DataFrame, exact: bool = True) -> str:
     return latest or DEFAULT_MARK
 
 
+def _mean_bid() -> Column:
+    return F.when(F.col("clicks") != 0, F.col("spend_hour") / F.col("clicks"))
+
+
+def uncompacted_days(warehouse: DataFrame) -> DataFrame:
+    """Dates with a grain in several rows, or with a row whose bid isn't its spend by click."""
+    other_bid = ~F.col("bid_set").eqNullSafe(_mean_bid())
+    grains = warehouse.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("parts"), F.max(other_bid).alias("other_bid"))
+    return grains.where("parts > 1 or other_bid").select("dates").distinct()
+
+
 def compact_warehouse(warehouse: DataFrame) -> DataFrame:
     """One row per grain: exact copies count once, partial rows are summed.
 
@@ -50,7 +61,6 @@ def compact_warehouse(warehouse: DataFrame) -> DataFrame:
         F.max("sources").alias("sources"),
         F.max("latest_update_time").alias("latest_update_time"),
     )
-    bid_set = F.when(F.col("clicks") != 0, F.col("spend_hour") / F.col("clicks"))
     return summed.select(
         "job_id",
         "dates",
@@ -63,7 +73,7 @@ def compact_warehouse(warehouse: DataFrame) -> DataFrame:
         "qualified_application",
         "conversion",
         "clicks",
-        bid_set.alias("bid_set"),
+        _mean_bid().alias("bid_set"),
         "spend_hour",
         "sources",
         "latest_update_time",

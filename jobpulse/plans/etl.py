@@ -10,6 +10,7 @@ backfill of a date range, and catch-up rounds in bounded event-time windows.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from contextlib import contextmanager
 
@@ -41,18 +42,22 @@ def write_job_hourly(fact: DataFrame, path: str) -> None:
 
 
 @contextmanager
-def single_writer(spark: SparkSession, table_path: str):
-    """Hold an exclusive lock file next to a table while one load writes it.
-
-    The lock is created atomically through the Hadoop file system, so two loads
-    started at once on any executor or host cannot both proceed. Only the lock
-    file this load created is removed afterwards.
+def single_writer(spark: SparkSession, table_path: str, lease_hours: float = 24):
+    """Hold a lock next to a table while one load writes it.
+
+    Locks are numbered files in the folder ``<table>.locks``. One that is younger than
+    ``lease_hours`` keeps other loads out; an older one was left by a load that crashed, and the
+    next load takes the number after it. Files are created atomically through the Hadoop file
+    system, so of two loads started at once on any hosts only one proceeds. A load removes only
+    its own lock, and has to end within the lease.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    lock = jvm.org.apache.hadoop.fs.Path(table_path.rstrip("/") + ".lock")
-    fs = lock.getFileSystem(conf)
-    if not fs.createNewFile(lock):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(table_path.rstrip("/") + ".locks")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    held = {int(f.getPath().getName()): f.getModificationTime() / 1000 for f in fs.listStatus(folder)}
+    lock = hadoop.Path(folder, str(max(held, default=0) + 1))
+    if any(time.time() - since < lease_hours * 3600 for since in held.values()) or not fs.createNewFile(lock):
         raise RuntimeError(f"another load is writing {table_path}")
     try:
         yield
@@ -281,13 +286,16 @@ __all__ = [
 
 
 def compact_table(spark: SparkSession, warehouse_path: str) -> None:
-    """Replace a date-partitioned warehouse table with one compacted row per grain.
+    """Leave one compacted row per grain in a date-partitioned warehouse table.
 
-    The compacted rows are materialised in the shared checkpoint folder first, so
-    the overwrite never reads the files it replaces.
+    Only days that compaction changes are rewritten, each replaced as a whole. The compacted rows
+    are materialised in the shared checkpoint folder first, so the write never reads the files it
+    replaces, and a run that fails midway can be repeated.
     """
     with single_writer(spark, warehouse_path):
-        compacted = tables.saved(wh.compact_warehouse(tables.read_fact_table(spark, warehouse_path)))
-        tables.spread_by_partition(compacted, "dates").write.mode("overwrite").partitionBy(
-            "dates"
-        ).parquet(warehouse_path)
+        warehouse = tables.read_fact_table(spark, warehouse_path)
+        days = [r[0] for r in wh.uncompacted_days(warehouse).collect()]  # one row per day
+        if days:
+            touched = F.col("dates").isin([d for d in days if d is not None])
+            touched = touched | F.col("dates").isNull() if None in days else touched
+            tables.replace_partitions(tables.saved(wh.compact_warehouse(warehouse.where(touched))), warehouse_path)

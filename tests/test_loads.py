@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobpulse.config import new_run_dir
@@ -113,6 +116,33 @@ def test_compact_table_is_idempotent(spark):
     assert table(spark, path) == once
 
 
+def test_compaction_rewrites_only_days_that_change(spark):
+    row = _old_row(17, 3, True)
+    path = _warehouse(spark, [row, _old_row(18, 3, False), _old_row(17, 3, False)])
+    etl.compact_table(spark, path)
+    files = lambda day: set(pathlib.Path(path.removeprefix("file:")).glob(f"dates=2024-03-{day}/*.parquet"))
+    before = {day: files(day) for day in (17, 18)}
+    tables.write_partitioned(spark.createDataFrame([row], WAREHOUSE), path)
+    etl.compact_table(spark, path)
+    assert before[18] and files(18) == before[18] and not files(17) & before[17]
+    assert tables.read_fact_table(spark, path).count() == 2
+
+
+def test_lock_of_a_crashed_load_expires(spark):
+    path = new_run_dir(spark, "t") + "/locked"
+    lock = pathlib.Path(path.removeprefix("file:") + ".locks") / "1"
+    lock.parent.mkdir(parents=True)
+    lock.touch()
+    with pytest.raises(RuntimeError), etl.single_writer(spark, path):
+        pass
+    os.utime(lock, (0, 0))
+    with etl.single_writer(spark, path):
+        with pytest.raises(RuntimeError), etl.single_writer(spark, path):
+            pass
+    with etl.single_writer(spark, path):
+        assert lock.exists()
+
+
 def test_partitioned_lake_gives_same_load_and_prunes_days(spark):
     from jobpulse.plans import jobs as job_plans
 
