@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobpulse.config import new_run_dir
+from jobpulse.config import new_run_dir, shared_root
 from jobpulse.functions.timeparse import parse_event_time
 from jobpulse.operators import messages
 from jobpulse.plans import etl, jobs
-from jobpulse.schemas import MESSAGES, TRACKING
-from jobpulse.sources import lake
+from jobpulse.schemas import JOB, MESSAGES, TRACKING
+from jobpulse.sources import lake, tables
 from jobpulse.streaming import hourly, ingest
 
 from .conftest import rows_of
@@ -97,6 +97,30 @@ def test_streams_read_tables_stored_as_folders(spark, sf001):
     assert rows_of(got.collect()) == rows_of(jobs.stream_job_hourly(spark, sf001).collect())
 
 
+@pytest.mark.parametrize("query", ["stream_relay"])
+def test_small_files_are_taken_in_one_batch(spark, sf001, query):
+    base = new_run_dir(spark, "t")
+    for name in ("tracking", "job", "tracking_messages", "hourly_messages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(300).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    runs = f"{shared_root(spark)}/jobpulse/{query}"
+    before = set(tables.folder_names(spark, runs))
+    assert getattr(jobs, query)(spark, base).count()
+    (run,) = set(tables.folder_names(spark, runs)) - before
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{runs}/{run}/checkpoint/commits")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    assert [f.getPath().getName() for f in files if f.getPath().getName().isdigit()] == ["0"]
+
+
+def test_a_large_backlog_is_split_into_batches(spark, sf001):
+    folder = new_run_dir(spark, "t")
+    spark.read.parquet(f"{sf001}/job.parquet").repartition(3).write.parquet(f"{folder}/job.parquet")
+    seen = []
+    stream = jobs._file_stream(spark, folder, "job", JOB, batch_bytes=1)
+    writer = stream.writeStream.foreachBatch(lambda df, _id: seen.append(df.count())).option("checkpointLocation", folder + "/ck")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == 3 and sum(seen) == spark.read.parquet(f"{sf001}/job.parquet").count()
+
+
 #: An event's id (made up for the test), stamped 2024-03-18 by its time part.
 EVENT_ID = "f9c1a000-e4f4-11ee-8000-000000000001"
 
