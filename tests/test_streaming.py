@@ -97,7 +97,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf001):
     assert rows_of(got.collect()) == rows_of(jobs.stream_job_hourly(spark, sf001).collect())
 
 
-@pytest.mark.parametrize("query", ["stream_relay", "stream_job_hourly"])
+@pytest.mark.parametrize("query", ["stream_relay", "stream_job_hourly", "stream_ingest"])
 def test_small_files_are_taken_in_one_batch(spark, sf001, query):
     base = new_run_dir(spark, "t")
     for name in ("tracking", "job", "tracking_messages", "hourly_messages"):
