@@ -58,6 +58,19 @@ def test_hours_outside_the_band_of_the_week_are_flagged(spark):
     assert got[0]["expected_clicks"] == 10 and got[0]["expected_spend"] == 20
 
 
+def test_empty_hours_are_judged_without_shuffling_rows_for_them(spark):
+    # Made-up clicks: 40 on every other day up to the 9th, one on the 20th.
+    clicks = {1: 40, 3: 40, 5: 40, 7: 40, 9: 40, 20: 1}
+    rows = [ev(f"2024-03-{day:02} 08:00:00", 7, "click", 0, 1, 1, 1) for day, n in clicks.items() for _ in range(n)]
+    got = quality.job_hourly_anomalies(events.counted_events(tracking(spark, rows)), "2024-03-01", "2024-03-31")
+    assert got.count() == 0  # three deviations reach beyond zero when days vary this much
+    steady = [r for day in range(1, 9) for r in [ev(f"2024-03-{day:02} 08:00:00", 7, "click", 0, 1, 1, 1)] * 40]
+    got = quality.job_hourly_anomalies(events.counted_events(tracking(spark, steady + rows[-1:])), "2024-03-01", "2024-03-31")
+    assert [(r["dates"].day, r["clicks"], r["clicks_flag"]) for r in got.collect()] == [(9, 0, "low")]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < min(plan.index("Window"), plan.index("Aggregate"))  # listed from the last step
+
+
 def test_rebuilt_fact_counts_an_event_of_all_sources_once(spark):
     ids = [uuid1(1_709_280_000 + i, i) for i in range(4)]
     body = lambda i, bid: json.dumps({"create_time": ids[i], "bid": bid, "custom_track": "click", "job_id": 1, "ts": "2024-03-01 08:00:00"})
