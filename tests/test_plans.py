@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from jobpulse.config import use_job_settings
 from jobpulse.plans import jobs
 
 
@@ -24,3 +25,9 @@ def test_rollup_scans_once_with_pruned_columns_and_pushed_filters(spark, sf001):
 def test_rollup_has_one_aggregate_shuffle_before_the_dimension_join(spark, sf001):
     plan = _plan(jobs._fact(spark, sf001))
     assert plan.count("HashAggregate") == 2  # partial and final of one aggregate
+
+
+def test_generated_methods_stay_short_enough_to_be_compiled(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    use_job_settings(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
