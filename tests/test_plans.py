@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from jobpulse.config import use_job_settings
 from jobpulse.plans import jobs
+from jobpulse.sources import lake
+from jobpulse.streaming import hourly
 
 
 def _plan(df) -> str:
@@ -31,3 +33,9 @@ def test_generated_methods_stay_short_enough_to_be_compiled(spark):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     use_job_settings(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_lateness_reads_the_arrival_time_once_per_event(spark, sf001):
+    events = hourly.on_time_events(lake.read_tracking(spark, f"{sf001}/tracking.parquet"), 7200)
+    (condition,) = [line for line in _plan(events).splitlines() if "Filter (" in line]
+    assert condition.count("conv(") == 1
